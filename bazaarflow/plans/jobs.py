@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import constraints, quality
+from ..operators import approx, constraints, graph, merge, quality, reports, star
 from ..sinks.lakehouse import Lakehouse, default_lakehouse
 from ..session import pin_utc
-from . import gold, silver
+from . import gold, merges, silver
 from .retail import BY_NAME, RAW_KEYS, RAW_TABLES
 
 FACT_INPUTS = ("orders", "order_items", "products", "customers", "payments", "addresses")
@@ -152,4 +152,173 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.quality_report(silver.typed_all(raw), silver.accepted_all(raw), BY_NAME)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["RAW_TABLES"]
+
+
+# --- item-level reports ---------------------------------------------------
+
+ITEM_INPUTS = ("order_items", "orders", "products")
+
+
+def _items_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = silver.accepted_from_exports(spark, source_dir, ITEM_INPUTS, with_order=True)
+    return reports.item_revenue_detail(t["order_items"], t["orders"], t["products"])
+
+
+def item_level_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each accepted order item once, with its order's customer, date and
+    channel and the amount at the product's latest discounted price."""
+    return _items_detail(spark, source_dir).select(*reports.ITEM_REVENUE_COLUMNS)
+
+
+def monthly_sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_sales_by_channel(_items_detail(spark, source_dir))
+
+
+def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_products_by_category(_items_detail(spark, source_dir))
+
+
+def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    returns = silver.accepted_from_exports(spark, source_dir, ("returns",))["returns"]
+    return reports.return_rate_by_category(_items_detail(spark, source_dir), returns)
+
+
+def customer_rfm_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = silver.accepted_from_exports(spark, source_dir, ("orders",))["orders"]
+    return reports.customer_rfm_summary(orders, _items_detail(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_items_detail(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(_items_detail(spark, source_dir))
+
+
+def frequent_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.frequent_product_pairs(_items_detail(spark, source_dir))
+
+
+# --- order, payment and catalog reports -----------------------------------
+
+
+def delivery_performance_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = silver.accepted_from_exports(spark, source_dir, ("orders", "shipping_tier"))
+    return reports.delivery_performance_by_tier(t["orders"], t["shipping_tier"])
+
+
+def supplier_delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = silver.accepted_from_exports(spark, source_dir, ("orders",))["orders"]
+    suppliers = silver.accepted_from_exports(spark, source_dir, ("suppliers",), with_order=True)["suppliers"]
+    return reports.supplier_delivery_summary(orders, suppliers)
+
+
+def discount_usage_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = silver.accepted_from_exports(spark, source_dir, ("payments", "payment_methods"))
+    return reports.discount_usage_by_method(t["payments"], t["payment_methods"])
+
+
+def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = silver.accepted_from_exports(spark, source_dir, ("orders",))["orders"]
+    return reports.monthly_cohort_retention(orders)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = silver.accepted_from_exports(spark, source_dir, ("orders",))["orders"]
+    return approx.approx_distinct_customers_by_month(orders)
+
+
+def orders_without_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = silver.accepted_from_exports(spark, source_dir, ("orders", "payments"))
+    return reports.orders_without_payment(t["orders"], t["payments"])
+
+
+def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = silver.accepted_from_exports(spark, source_dir, ("orders",))["orders"]
+    return reports.customer_order_gaps(orders)
+
+
+def _latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers = silver.accepted_from_exports(spark, source_dir, ("customers",), with_order=True)["customers"]
+    return merge.latest_per_key(customers, "CustomerID")
+
+
+def _latest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    products = silver.accepted_from_exports(spark, source_dir, ("products",), with_order=True)["products"]
+    return merge.latest_per_key(products, "Product_ID")
+
+
+def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = silver.accepted_from_exports(spark, source_dir, ("orders",))["orders"]
+    return reports.customers_without_orders(_latest_customers(spark, source_dir), orders)
+
+
+def catalog_summary_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.catalog_summary_by_category(_latest_products(spark, source_dir))
+
+
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers = silver.accepted_from_exports(spark, source_dir, ("customers",))["customers"]
+    return graph.customer_identity_groups(spark, customers)
+
+
+# --- reports over the sales fact ------------------------------------------
+
+
+def sales_by_state_city_rollup(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """Fact sales by state and city with state subtotals and a grand total,
+    over the written fact and addresses dimension."""
+    lh = _lakehouse(spark, lh)
+    typed = silver.accepted_from_exports(spark, source_dir, FACT_INPUTS)
+    fact = gold.write_fact_sales(spark, lh, typed)
+    dim = gold.write_addresses_dimension(spark, lh, typed["addresses"])
+    return star.sales_by_state_city_rollup(fact, dim)
+
+
+def fact_fanout_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = silver.accepted_from_exports(spark, source_dir, FACT_INPUTS)
+    return reports.fact_fanout_by_order(
+        t["orders"], t["order_items"], t["products"], t["customers"], t["payments"], t["addresses"]
+    )
+
+
+# --- merges ----------------------------------------------------------------
+
+
+def customers_latest_upsert(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """Recreate the typed customers table empty, then upsert the accepted
+    rows by CustomerID so it holds each customer's latest export."""
+    lh = _lakehouse(spark, lh)
+    customers = silver.accepted_from_exports(spark, source_dir, ("customers",), with_order=True)["customers"]
+    return merges.upsert_into(spark, lh, BY_NAME["customers"], customers, fresh=True)
+
+
+def products_latest_upsert(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """Recreate the typed products table empty, then upsert the accepted
+    rows by Product_ID so re-listed products keep their latest listing."""
+    lh = _lakehouse(spark, lh)
+    products = silver.accepted_from_exports(spark, source_dir, ("products",), with_order=True)["products"]
+    return merges.upsert_into(spark, lh, BY_NAME["products"], products, fresh=True)
+
+
+def orders_dedup_merge(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """Recreate the typed orders table empty, then insert-only merge the
+    accepted rows by OrderID."""
+    lh = _lakehouse(spark, lh)
+    orders = silver.accepted_from_exports(spark, source_dir, ("orders",))["orders"]
+    return merges.insert_new_into(spark, lh, BY_NAME["orders"], orders, fresh=True)
+
+
+def stable_customer_keys(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """Merge the latest customer rows into ``customer_dimension`` so each
+    customer keeps its surrogate key across runs."""
+    lh = _lakehouse(spark, lh)
+    return merges.merge_customer_dimension(spark, lh, _latest_customers(spark, source_dir))
+
+
+def customer_change_history(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """Write each customer's distinct exported versions, current one flagged."""
+    lh = _lakehouse(spark, lh)
+    customers = silver.accepted_from_exports(spark, source_dir, ("customers",), with_order=True)["customers"]
+    return merges.write_history(spark, lh, customers, "CustomerID", "customer_history")

@@ -29,6 +29,7 @@ def build_session(
     settings = dict(ADAPTIVE_SETTINGS)
     settings["spark.sql.session.timeZone"] = "UTC"
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})

@@ -46,7 +46,7 @@ def create_layer(spark: SparkSession, lh: Lakehouse, layer: str) -> None:
 
 
 def table_exists(spark: SparkSession, lh: Lakehouse, layer: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, layer)
+    return spark.catalog.tableExists(f"`{layer}`.`{table}`")
 
 
 def register_table(spark: SparkSession, lh: Lakehouse, layer: str, table: str) -> bool:
