@@ -322,3 +322,14 @@ def customer_change_history(spark: SparkSession, source_dir: str, lh: Lakehouse
     lh = _lakehouse(spark, lh)
     customers = silver.accepted_from_exports(spark, source_dir, ("customers",), with_order=True)["customers"]
     return merges.write_history(spark, lh, customers, "CustomerID", "customer_history")
+
+
+# --- staging copies --------------------------------------------------------
+
+
+def stage_clean_csv(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """Write every raw table as a staging CSV folder with cleaned headers and
+    report how many rows survive the round trip unchanged."""
+    from .landing_jobs import stage_clean_csv as stage
+
+    return stage(spark, _raw(spark, source_dir), _lakehouse(spark, lh))

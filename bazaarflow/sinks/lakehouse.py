@@ -49,9 +49,21 @@ def table_exists(spark: SparkSession, lh: Lakehouse, layer: str, table: str) ->
     return spark.catalog.tableExists(f"`{layer}`.`{table}`")
 
 
+def refresh(spark: SparkSession, lh: Lakehouse, layer: str, table: str) -> None:
+    """Drop cached file listings of a table, e.g. after a streaming batch
+    (which runs in its own session) wrote to it."""
+    if table_exists(spark, lh, layer, table):
+        spark.catalog.refreshTable(lh.name(layer, table))
+
+
 def register_table(spark: SparkSession, lh: Lakehouse, layer: str, table: str) -> bool:
-    """Re-attach a table written by an earlier session; False if none exists."""
+    """Re-attach a table written by an earlier session; False if none exists.
+
+    An attached table's file listing is refreshed, so rows appended from
+    another session (a streaming batch) are seen.
+    """
     if table_exists(spark, lh, layer, table):
+        spark.catalog.refreshTable(lh.name(layer, table))
         return True
     path = lh.path(layer, table)
     try:
@@ -77,6 +89,7 @@ def replace_table(
         .option("path", lh.path(layer, table))
         .saveAsTable(lh.name(layer, table))
     )
+    spark.catalog.refreshTable(lh.name(layer, table))
     return spark.table(lh.name(layer, table))
 
 
@@ -135,6 +148,7 @@ def append_by_name(
         spark.catalog.refreshTable(name)
         current = spark.table(name).schema
     _aligned(df, current).write.insertInto(name)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
