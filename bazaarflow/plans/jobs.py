@@ -333,3 +333,37 @@ def stage_clean_csv(spark: SparkSession, source_dir: str, lh: Lakehouse | None =
     from .landing_jobs import stage_clean_csv as stage
 
     return stage(spark, _raw(spark, source_dir), _lakehouse(spark, lh))
+
+
+# --- models ----------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer segments by k-means on recency, frequency and spend."""
+    from ..operators import models
+
+    return models.customer_segments(customer_rfm_summary(spark, source_dir))
+
+
+def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out orders scored by a return classifier trained on earlier ones."""
+    from ..operators import models
+
+    t = silver.accepted_from_exports(spark, source_dir, ("orders", "returns"))
+    return models.return_risk_model(t["orders"], _items_detail(spark, source_dir), t["returns"])
+
+
+def delivery_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out delivered orders with delivery days predicted by a regression
+    trained on earlier ones."""
+    from ..operators import models
+
+    t = silver.accepted_from_exports(spark, source_dir, ("orders", "suppliers", "shipping_tier", "addresses"))
+    return models.delivery_delay_model(t["orders"], t["suppliers"], t["shipping_tier"], t["addresses"])
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily units per category for the four weeks after the data ends."""
+    from ..operators import models
+
+    return models.product_demand_forecast(_items_detail(spark, source_dir))
