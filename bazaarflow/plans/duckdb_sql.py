@@ -542,3 +542,13 @@ SELECT x.ProductID AS product_a, y.ProductID AS product_b, COUNT(*) AS orders,
        COUNT(*) / (SELECT CAST(COUNT(DISTINCT OrderID) AS DOUBLE) FROM ilr) AS support
 FROM b x JOIN b y ON x.OrderID = y.OrderID AND x.ProductID < y.ProductID
 GROUP BY 1, 2 HAVING COUNT(*) >= 5"""
+
+# The shared CTEs (typed, accepted, fact and item-level rows) for ad-hoc checks.
+SHARED_CTES = _WITH
+
+# Row counts of the accepted typed tables.
+ACCEPTED_COUNTS = _WITH + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM a_{t}"
+    for t in ("customers", "suppliers", "shipping_tier", "orders", "products", "payment_methods",
+              "order_items", "payments", "returns", "addresses")
+)
