@@ -132,7 +132,11 @@ def append_by_name(
     current = spark.table(name).schema
     known = {f.name: f.dataType for f in current.fields}
     for f in df.schema.fields:
-        if f.name in known and known[f.name] != f.dataType and not isinstance(f.dataType, T.NullType):
+        if (
+            f.name in known
+            and known[f.name].simpleString() != f.dataType.simpleString()
+            and not isinstance(f.dataType, T.NullType)
+        ):
             raise TypeError(
                 f"column {f.name} of {layer}.{table} is {known[f.name].simpleString()}, "
                 f"batch has {f.dataType.simpleString()}"
