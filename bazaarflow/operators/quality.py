@@ -173,6 +173,68 @@ def summary_stats(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def column_profile(name: str, df: DataFrame) -> DataFrame:
+    """Null counts and summary statistics of every column in one pass.
+
+    One row per column: ``table_name, column_name, null_count, row_count``
+    (as :func:`null_counts`) and ``profiled, count, mean, stddev, min_text,
+    max_text, min_number, max_number`` (as :func:`summary_stats`, which
+    covers the rows with ``profiled`` true).
+    """
+    aggs = [F.count(F.lit(1)).alias(_ROWS)]
+    rows = []
+    text_null, num_null = F.lit(None).cast("string"), F.lit(None).cast("double")
+    for i, f in enumerate(df.schema.fields):
+        if f.name.startswith("_"):
+            continue
+        c = _q(f.name)
+        profiled = _is_profiled(f.dataType)
+        is_text = isinstance(f.dataType, T.StringType)
+        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+        if profiled:
+            value = parse_finite_number(c) if is_text else c.cast("double")
+            if is_text:
+                value = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+            aggs += [
+                F.count(c).alias(f"c{i}"),
+                F.avg(value).alias(f"m{i}"),
+                F.stddev_samp(value).alias(f"s{i}"),
+                F.min(c).alias(f"lo{i}"),
+                F.max(c).alias(f"hi{i}"),
+            ]
+            lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
+            stats = [
+                F.col(f"c{i}").alias("count"),
+                F.col(f"m{i}").alias("mean"),
+                F.col(f"s{i}").alias("stddev"),
+                (lo if is_text else text_null).alias("min_text"),
+                (hi if is_text else text_null).alias("max_text"),
+                (num_null if is_text else lo.cast("double")).alias("min_number"),
+                (num_null if is_text else hi.cast("double")).alias("max_number"),
+            ]
+        else:
+            stats = [
+                F.lit(None).cast("bigint").alias("count"),
+                num_null.alias("mean"),
+                num_null.alias("stddev"),
+                text_null.alias("min_text"),
+                text_null.alias("max_text"),
+                num_null.alias("min_number"),
+                num_null.alias("max_number"),
+            ]
+        rows.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.col(f"n{i}").alias("null_count"),
+                F.lit(profiled).alias("profiled"),
+                *stats,
+            )
+        )
+    return df.agg(*aggs).select(
+        F.lit(name).alias("table_name"), F.col(_ROWS).alias("row_count"), F.inline(F.array(*rows))
+    )
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose key equals no parent key; null keys count as orphans.
 

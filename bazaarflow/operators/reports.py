@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .merge import latest_per_key
+from .sequence import number_in_time
 from .star import join_sales, line_amount
 
 ITEM_REVENUE_COLUMNS = (
@@ -391,17 +392,18 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
     """Each customer's orders numbered in time, with days since the previous.
 
     Ties on the order time are broken by order id; a tie gives 0 days, the
-    first order null.
+    first order null. Numbering is split by hour (see
+    :func:`bazaarflow.operators.sequence.number_in_time`), so a customer
+    with a huge share of the orders is spread over many tasks.
     """
-    od = distinct_orders(orders).where(F.col("CustomerID").isNotNull())
-    w = Window.partitionBy("CustomerID").orderBy("OrderDate", "OrderID")
-    prev = F.lag("OrderDate").over(w)
-    return od.select(
+    od = distinct_orders(orders).where(F.col("CustomerID").isNotNull()).select("CustomerID", "OrderID", "OrderDate")
+    numbered = number_in_time(od, "CustomerID", "OrderDate", "OrderID")
+    return numbered.select(
         "CustomerID",
         "OrderID",
         "OrderDate",
-        F.row_number().over(w).cast("int").alias("order_number"),
-        ((F.unix_micros("OrderDate") - F.unix_micros(prev)) / F.lit(86_400_000_000.0)).alias(
+        F.col("position").cast("int").alias("order_number"),
+        ((F.unix_micros("OrderDate") - F.unix_micros("previous_ts")) / F.lit(86_400_000_000.0)).alias(
             "days_since_previous"
         ),
     )

@@ -74,10 +74,24 @@ def profile_raw(
 ) -> None:
     """Write the profiling reports of one raw table to the quality layer."""
     df = without_lineage(df)
-    one = {raw_name: df}
-    replace_table(spark, lh, lh.quality, f"{raw_name}_null_counts", quality.null_counts(one))
-    replace_table(spark, lh, lh.quality, f"{raw_name}_duplicate_rows", quality.duplicate_rows(one))
-    replace_table(spark, lh, lh.quality, f"{raw_name}_summary_stats", quality.summary_stats(one))
+    # Null counts and statistics share one pass; the small result is cached
+    # so both reports are written from it.
+    profile = quality.column_profile(raw_name, df).cache()
+    try:
+        replace_table(
+            spark, lh, lh.quality, f"{raw_name}_null_counts",
+            profile.select("table_name", "column_name", "null_count", "row_count"),
+        )
+        replace_table(
+            spark, lh, lh.quality, f"{raw_name}_summary_stats",
+            profile.where("profiled").select(
+                "table_name", "column_name", "count", "mean", "stddev",
+                "min_text", "max_text", "min_number", "max_number",
+            ),
+        )
+    finally:
+        profile.unpersist()
+    replace_table(spark, lh, lh.quality, f"{raw_name}_duplicate_rows", quality.duplicate_rows({raw_name: df}))
     if key is not None:
         replace_table(
             spark, lh, lh.quality, f"{raw_name}_duplicate_keys", quality.key_frequencies(df, key)

@@ -82,3 +82,17 @@ def test_job_matches_duckdb(spark, lakehouse, source, name):
     got = df.collect()
     assert df.columns == [d for d in con.sql(getattr(duckdb_sql, name.upper())).columns]
     assert_same_rows(got, want, name)
+
+
+def test_column_profile_agrees_with_separate_reports(spark):
+    from bazaarflow.operators import quality
+    from bazaarflow.plans import silver
+
+    raw = silver.raw_tables(spark, data_dir("odd"))
+    for name, df in raw.items():
+        prof = quality.column_profile(name, df)
+        nulls = prof.select("table_name", "column_name", "null_count", "row_count").collect()
+        assert sorted(map(tuple, nulls)) == sorted(map(tuple, quality.null_counts({name: df}).collect()))
+        stats = prof.where("profiled").drop("null_count", "row_count", "profiled").collect()
+        want = quality.summary_stats({name: df}).collect()
+        assert_same_rows(stats, want, name)
