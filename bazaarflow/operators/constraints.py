@@ -136,3 +136,23 @@ def quality_report(
         F.lit(False).alias("rejects"),
     )
     return blocking.unionByName(pk).unionByName(fk)
+
+
+def load_summary(typed: dict[str, DataFrame], entities: dict[str, Entity]) -> DataFrame:
+    """``(table_name, input_rows, accepted_rows, rejected_rows)`` per typed
+    table: what a load keeps and what it quarantines, one pass per table."""
+    frames = []
+    for name, df in typed.items():
+        checks = rule_checks(entities[name])
+        broken = F.lit(False)
+        for _, _, _, cond in checks:
+            broken = broken | cond
+        frames.append(
+            df.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(broken).alias("rejected_rows")).select(
+                F.lit(name).alias("table_name"),
+                "input_rows",
+                (F.col("input_rows") - F.col("rejected_rows")).alias("accepted_rows"),
+                "rejected_rows",
+            )
+        )
+    return _union(frames)

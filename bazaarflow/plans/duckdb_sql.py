@@ -552,3 +552,11 @@ ACCEPTED_COUNTS = _WITH + "\nUNION ALL\n".join(
     for t in ("customers", "suppliers", "shipping_tier", "orders", "products", "payment_methods",
               "order_items", "payments", "returns", "addresses")
 )
+
+LOAD_SUMMARY = _WITH + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM t_{t}) AS input_rows, "
+    f"(SELECT COUNT(*) FROM a_{t}) AS accepted_rows, "
+    f"(SELECT COUNT(*) FROM t_{t}) - (SELECT COUNT(*) FROM a_{t}) AS rejected_rows"
+    for t in ("customers", "suppliers", "shipping_tier", "orders", "products", "payment_methods",
+              "order_items", "payments", "returns", "addresses")
+)

@@ -147,6 +147,11 @@ def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.foreign_key_violations(silver.accepted_all(_raw(spark, source_dir)), BY_NAME)
 
 
+def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Input, accepted and quarantined rows of every typed table."""
+    return constraints.load_summary(silver.typed_all(_raw(spark, source_dir)), BY_NAME)
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return constraints.quality_report(silver.typed_all(raw), silver.accepted_all(raw), BY_NAME)

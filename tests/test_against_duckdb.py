@@ -36,6 +36,7 @@ CHECKED = [
     "primary_key_violations",
     "foreign_key_violations",
     "quality_report",
+    "load_summary",
     "item_level_revenue",
     "monthly_sales_by_channel",
     "top_products_by_category",
