@@ -61,10 +61,15 @@ def parse_plain_decimal(c: Column | str, data_type: str = "double") -> Column:
 
 
 def parse_finite_number(c: Column | str) -> Column:
-    """A number with optional sign, point and exponent, as a double."""
+    """A number with optional sign, point and exponent, as a double.
+
+    The cheap cast runs first; the shape check only runs on values that
+    cast, so ids, names and e-mails cost one failed cast each.
+    """
     c = as_column(c)
     trimmed = F.trim(c)
-    return F.when(trimmed.rlike(FINITE_NUMBER), trimmed.try_cast("double"))
+    number = trimmed.try_cast("double")
+    return F.when(number.isNotNull() & trimmed.rlike(FINITE_NUMBER), number)
 
 
 def parse_rupees(c: Column | str) -> Column:

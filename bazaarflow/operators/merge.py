@@ -8,10 +8,12 @@ anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import ROW_ORDER
+from .sequence import number_within
 
 
 def latest_per_key(df: DataFrame, key: str, order: str = ROW_ORDER) -> DataFrame:
@@ -59,14 +61,22 @@ def change_history(df: DataFrame, key: str, order: str = ROW_ORDER) -> DataFrame
     versions = df.groupBy(*cols).agg(
         F.min(order).alias("__bf_first"), F.max(order).alias("__bf_last")
     )
-    by_key = Window.partitionBy(key)
-    numbered = versions.select(
-        *cols,
-        F.row_number().over(by_key.orderBy("__bf_first")).cast("int").alias("version"),
-        (F.col("__bf_last") == F.max("__bf_last").over(by_key)).alias("is_current"),
-    )
+    # Versions are numbered within buckets of a million export positions, so
+    # a key with very many versions is still spread over many tasks.
+    first = F.col("__bf_first")
+    if isinstance(df.schema[order].dataType, T.StructType):
+        bucket = F.struct(first["file"], first["block"], F.floor(first["pos"] / F.lit(1 << 20)))
+    else:
+        bucket = F.floor(first / F.lit(1 << 20))
+    numbered = number_within(versions, key, ["__bf_first"], bucket)
+    latest = versions.groupBy(key).agg(F.max("__bf_last").alias("__bf_key_last"))
     value_cols = [c for c in cols if c != key]
-    return numbered.select(key, "version", *value_cols, "is_current")
+    return numbered.join(latest, key).select(
+        key,
+        F.col("position").cast("int").alias("version"),
+        *value_cols,
+        (F.col("__bf_last") == F.col("__bf_key_last")).alias("is_current"),
+    )
 
 
 def keep_surrogate_keys(
