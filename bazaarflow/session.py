@@ -16,6 +16,16 @@ ADAPTIVE_SETTINGS = {
 }
 
 
+# Streaming state (such as the de-duplication of order items) lives in RocksDB
+# on local disk with changelog checkpoints, so it can outgrow executor memory.
+# A restarted query keeps the provider recorded in its checkpoint.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(
     app_name: str = "bazaarflow",
     master: str | None = None,
@@ -27,6 +37,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     settings = dict(ADAPTIVE_SETTINGS)
+    settings.update(STREAMING_SETTINGS)
     settings["spark.sql.session.timeZone"] = "UTC"
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
