@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, constraints, graph, merge, quality, reports, star
+from ..operators import approx, constraints, graph, merge, models, quality, reports, star
 from ..sinks.lakehouse import Lakehouse, default_lakehouse
 from ..session import pin_utc
-from . import gold, merges, silver
+from . import gold, landing_jobs, merges, silver
 from .retail import BY_NAME, RAW_KEYS, RAW_TABLES
 
 FACT_INPUTS = ("orders", "order_items", "products", "customers", "payments", "addresses")
@@ -335,9 +335,7 @@ def customer_change_history(spark: SparkSession, source_dir: str, lh: Lakehouse
 def stage_clean_csv(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
     """Write every raw table as a staging CSV folder with cleaned headers and
     report how many rows survive the round trip unchanged."""
-    from .landing_jobs import stage_clean_csv as stage
-
-    return stage(spark, _raw(spark, source_dir), _lakehouse(spark, lh))
+    return landing_jobs.stage_clean_csv(spark, _raw(spark, source_dir), _lakehouse(spark, lh))
 
 
 # --- models ----------------------------------------------------------------
@@ -345,15 +343,11 @@ def stage_clean_csv(spark: SparkSession, source_dir: str, lh: Lakehouse | None =
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer segments by k-means on recency, frequency and spend."""
-    from ..operators import models
-
     return models.customer_segments(customer_rfm_summary(spark, source_dir))
 
 
 def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out orders scored by a return classifier trained on earlier ones."""
-    from ..operators import models
-
     t = silver.accepted_from_exports(spark, source_dir, ("orders", "returns"))
     return models.return_risk_model(t["orders"], _items_detail(spark, source_dir), t["returns"])
 
@@ -361,14 +355,10 @@ def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out delivered orders with delivery days predicted by a regression
     trained on earlier ones."""
-    from ..operators import models
-
     t = silver.accepted_from_exports(spark, source_dir, ("orders", "suppliers", "shipping_tier", "addresses"))
     return models.delivery_delay_model(t["orders"], t["suppliers"], t["shipping_tier"], t["addresses"])
 
 
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily units per category for the four weeks after the data ends."""
-    from ..operators import models
-
     return models.product_demand_forecast(_items_detail(spark, source_dir))

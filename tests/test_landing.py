@@ -88,3 +88,10 @@ def test_typed_schema_lists_inferred_types(spark):
     got = {(r.column_name, r.data_type) for r in landing_jobs.csv_typed_schema(spark, folder).collect()}
     assert got == {("OrderID", "string"), ("Qty", "int"), ("OrderDate", "timestamp")}
     assert landing.read_csv_text(spark, os.path.join(folder, "orders.csv")).where(F.col("Qty") == "2").count() == 1
+
+
+def test_drop_malformed_dialect_drops_wrong_field_counts(spark):
+    folder = tempfile.mkdtemp()
+    path = write(folder, "a.csv", '"id","city"\n"1","Pune"\n"2","Goa","x"\n"3"\n"4","Two\nlines"\n')
+    got = sorted((r.id, r.city) for r in landing.read_csv_drop_malformed(spark, path).collect())
+    assert got == [(1, "Pune"), (4, "Two\nlines")]
