@@ -33,14 +33,16 @@ def test_orders_stream_keeps_each_order_once_across_restart(spark, lakehouse):
     schema = spark.createDataFrame([], ORDER_COLUMNS).schema
     write_parquet(spark, [order("O1", "05-03-2023 04.30"), order("O2", "2023-03-06 10:00:00")], ORDER_COLUMNS, folder, "a.parquet")
     write_parquet(spark, [order("O3", "30-02-2023 14.25")], ORDER_COLUMNS, folder, "b.parquet")
-    typed.start_orders_dedup(spark, lakehouse, folder, schema, checkpoint).awaitTermination()
+    for q in typed.start_orders_dedup(spark, lakehouse, folder, schema, checkpoint):
+        q.awaitTermination()
     # After a restart: a far-away repeat of O1 and an order dated long before its neighbours.
     write_parquet(spark, [order("O1", "05-03-2023 04.30"), order("O4", "01-01-2022 00.00")], ORDER_COLUMNS, folder, "c.parquet")
-    typed.start_orders_dedup(spark, lakehouse, folder, schema, checkpoint).awaitTermination()
-    typed.start_orders_dedup(spark, lakehouse, folder, schema, checkpoint).awaitTermination()
-    table = spark.read.parquet(lakehouse.path(lakehouse.silver, ORDERS.name))
+    for _ in range(2):
+        for q in typed.start_orders_dedup(spark, lakehouse, folder, schema, checkpoint):
+            q.awaitTermination()
+    table = typed.stream_output(spark, lakehouse, lakehouse.silver, ORDERS.name)
     assert sorted(r.OrderID for r in table.collect()) == ["O1", "O2", "O4"]
-    quarantine = spark.read.parquet(lakehouse.path(lakehouse.quality, "orders_stream_quarantine"))
+    quarantine = typed.stream_output(spark, lakehouse, lakehouse.quality, "orders_stream_quarantine")
     assert [(r.rule, r.column) for r in quarantine.collect()] == [("not_null", "OrderDate")]
 
 
