@@ -8,6 +8,8 @@ double rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,15 +149,27 @@ def load_silver(
 
 
 def load_all_silver(
-    spark: SparkSession, lh: Lakehouse, raw: dict[str, DataFrame], profile: bool = True
+    spark: SparkSession,
+    lh: Lakehouse,
+    raw: dict[str, DataFrame],
+    profile: bool = True,
+    concurrent_loads: int = 4,
 ) -> dict[str, DataFrame]:
-    """Load every typed table from raw tables keyed by raw name."""
-    out = {}
-    for entity in ENTITIES:
-        out[entity.name] = load_silver(
-            spark, lh, entity, raw[entity.raw_name], raw.get("customers"), profile
-        )
-    return out
+    """Load every typed table from raw tables keyed by raw name.
+
+    The ten loads are independent, so up to ``concurrent_loads`` of them are
+    submitted at once (Spark runs jobs from several threads side by side),
+    which keeps the cluster busy while a small table's few tasks finish.
+    """
+    create_layer(spark, lh, lh.silver)
+    create_layer(spark, lh, lh.quality)
+
+    def load(entity: Entity) -> DataFrame:
+        return load_silver(spark, lh, entity, raw[entity.raw_name], raw.get("customers"), profile)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_loads)) as pool:
+        loaded = list(pool.map(load, ENTITIES))
+    return {e.name: df for e, df in zip(ENTITIES, loaded)}
 
 
 def silver_tables(spark: SparkSession, lh: Lakehouse) -> dict[str, DataFrame]:
