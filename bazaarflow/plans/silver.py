@@ -8,6 +8,7 @@ double rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,31 +74,41 @@ def accepted_from_exports(
 
 def profile_raw(
     spark: SparkSession, lh: Lakehouse, raw_name: str, df: DataFrame, key: str | None
-) -> None:
-    """Write the profiling reports of one raw table to the quality layer."""
+) -> list[Callable[[], object]]:
+    """The profiling reports of one raw table, as independent writes to the
+    quality layer (null counts and statistics share one pass)."""
     df = without_lineage(df)
-    # Null counts and statistics share one pass; the small result is cached
-    # so both reports are written from it.
-    profile = quality.column_profile(raw_name, df).cache()
-    try:
-        replace_table(
-            spark, lh, lh.quality, f"{raw_name}_null_counts",
-            profile.select("table_name", "column_name", "null_count", "row_count"),
-        )
-        replace_table(
-            spark, lh, lh.quality, f"{raw_name}_summary_stats",
-            profile.where("profiled").select(
-                "table_name", "column_name", "count", "mean", "stddev",
-                "min_text", "max_text", "min_number", "max_number",
-            ),
-        )
-    finally:
-        profile.unpersist()
-    replace_table(spark, lh, lh.quality, f"{raw_name}_duplicate_rows", quality.duplicate_rows({raw_name: df}))
+
+    def nulls_and_stats() -> None:
+        profile = quality.column_profile(raw_name, df).cache()
+        try:
+            replace_table(
+                spark, lh, lh.quality, f"{raw_name}_null_counts",
+                profile.select("table_name", "column_name", "null_count", "row_count"),
+            )
+            replace_table(
+                spark, lh, lh.quality, f"{raw_name}_summary_stats",
+                profile.where("profiled").select(
+                    "table_name", "column_name", "count", "mean", "stddev",
+                    "min_text", "max_text", "min_number", "max_number",
+                ),
+            )
+        finally:
+            profile.unpersist()
+
+    writes: list[Callable[[], object]] = [
+        nulls_and_stats,
+        lambda: replace_table(
+            spark, lh, lh.quality, f"{raw_name}_duplicate_rows", quality.duplicate_rows({raw_name: df})
+        ),
+    ]
     if key is not None:
-        replace_table(
-            spark, lh, lh.quality, f"{raw_name}_duplicate_keys", quality.key_frequencies(df, key)
+        writes.append(
+            lambda: replace_table(
+                spark, lh, lh.quality, f"{raw_name}_duplicate_keys", quality.key_frequencies(df, key)
+            )
         )
+    return writes
 
 
 def column_types(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -128,25 +139,40 @@ def load_silver(
     pin_utc(spark)
     create_layer(spark, lh, lh.silver)
     create_layer(spark, lh, lh.quality)
+    rows = without_lineage(typed(raw, entity))
+    reports: list[Callable[[], object]] = []
     if profile and entity.raw_name in PROFILED:
-        profile_raw(spark, lh, entity.raw_name, raw, PROFILED[entity.raw_name])
+        reports += profile_raw(spark, lh, entity.raw_name, raw, PROFILED[entity.raw_name])
         if entity is ORDERS and customers_raw is not None:
-            replace_table(
-                spark,
-                lh,
-                lh.quality,
-                "orders_without_customer",
-                quality.orphan_rows(without_lineage(raw), customers_raw, "CustomerID"),
+            reports.append(
+                lambda: replace_table(
+                    spark, lh, lh.quality, "orders_without_customer",
+                    quality.orphan_rows(without_lineage(raw), customers_raw, "CustomerID"),
+                )
             )
-    rows = without_lineage(typed(raw, entity))
     if profile and entity is PRODUCTS:
-        replace_table(spark, lh, lh.quality, "products_column_types", column_types(spark, rows))
-    create_empty_table(spark, lh, lh.silver, entity.name, entity.schema())
-    replace_table(spark, lh, lh.quality, f"{entity.name}_quarantine", rejected_rows(raw, entity))
-    return append_by_name(
-        spark, lh, lh.silver, entity.name, accepted_rows(rows, entity), widen=entity.widen
+        reports.append(
+            lambda: replace_table(spark, lh, lh.quality, "products_column_types", column_types(spark, rows))
+        )
+    reports.append(
+        lambda: replace_table(spark, lh, lh.quality, f"{entity.name}_quarantine", rejected_rows(raw, entity))
     )
 
+    def load() -> DataFrame:
+        create_empty_table(spark, lh, lh.silver, entity.name, entity.schema())
+        return append_by_name(
+            spark, lh, lh.silver, entity.name, accepted_rows(rows, entity), widen=entity.widen
+        )
+
+    # Reports, quarantine and the load read the raw table independently, so
+    # their jobs run side by side; none of them changes what another reads.
+    with ThreadPoolExecutor(max_workers=len(reports) + 1) as pool:
+        pending = [pool.submit(r) for r in reports]
+        loaded = pool.submit(load)
+        for p in pending:
+            p.result()
+        return loaded.result()
+
 
 def load_all_silver(
     spark: SparkSession,
