@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
@@ -81,7 +83,11 @@ def frequent_product_pairs(ilr: DataFrame, min_orders: int = 5) -> DataFrame:
     only pairs among those are formed (``product_a < product_b``). An order
     with very many products is split across tasks by adaptive skew handling.
     """
-    baskets = ilr.select("OrderID", "ProductID").where(F.col("ProductID").isNotNull()).distinct()
+    # The narrow (order, product) table is used three times (order count,
+    # product frequencies, pairs): checkpoint it once to the shared folder
+    # instead of recomputing the item joins behind it.
+    shared_dir(ilr.sparkSession)
+    baskets = ilr.select("OrderID", "ProductID").where(F.col("ProductID").isNotNull()).distinct().checkpoint()
     frequent = (
         baskets.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     )
@@ -94,7 +100,7 @@ def frequent_product_pairs(ilr: DataFrame, min_orders: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
-    total = ilr.select("OrderID").distinct().count()
+    total = baskets.select("OrderID").distinct().count()
     return pairs.select(
         "product_a", "product_b", "orders", (F.col("orders") / F.lit(float(max(total, 1)))).alias("support")
     )
