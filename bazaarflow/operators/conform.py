@@ -160,7 +160,10 @@ def rejected_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     raw_cols = [c for c in raw.columns if not c.startswith("_")]
     keep = tuple(c for c in raw.columns if c.startswith("_"))
     staged = raw.select(
-        "*", F.to_json(F.struct(*[F.col(c).cast("string") for c in raw_cols])).alias("_record")
+        "*", F.to_json(
+            F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in raw_cols]),
+            {"ignoreNullFields": "false"},
+        ).alias("_record")
     )
     typed = with_violations(type_rows(staged, entity, keep=keep + ("_record",)), entity)
     bad = typed.where(F.size(VIOLATIONS) > 0)

@@ -212,7 +212,7 @@ def return_rate_by_category(detail: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-# Reference date recency is measured to.
+# The day recency is measured to (the day after the exports end).
 RFM_AS_OF = dt.date(2025, 1, 1)
 
 
