@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .merge import latest_per_key
 from .sequence import number_in_time
+from .skew import HOT_KEY_ROWS, salted_join
 from .star import join_sales, line_amount
 
 ITEM_REVENUE_COLUMNS = (
@@ -40,7 +41,9 @@ def _channel(orders: DataFrame):
     return F.col("OrderChannel") if "OrderChannel" in orders.columns else F.lit(None).cast("string")
 
 
-def item_revenue_detail(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def item_revenue_detail(
+    items: DataFrame, orders: DataFrame, products: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Item-level revenue with the deciding product's category and name.
 
     ``products`` must carry the row-order lineage: when a product id has
@@ -62,7 +65,10 @@ def item_revenue_detail(items: DataFrame, orders: DataFrame, products: DataFrame
         F.col("Product_Category").alias("category"),
         F.col("Product_Name").alias("product_name"),
     )
-    joined = it.join(od, "OrderID", "inner").join(pr, F.col("ProductID") == F.col("Product_ID"), "inner")
+    # Both joins split hot keys (an order with a huge number of items, a
+    # bestseller) over several tasks.
+    dated = salted_join(it, od.withColumnRenamed("OrderID", "o_order"), "OrderID", "o_order", min_rows=hot_rows)
+    joined = salted_join(dated, pr, "ProductID", "Product_ID", min_rows=hot_rows)
     return joined.select(
         *ITEM_REVENUE_COLUMNS[:-1],
         line_amount(F.col("Quantity"), F.col("unit_price")).alias("amount"),

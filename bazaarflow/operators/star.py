@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import add_row_key, add_uuid_key
+from .skew import HOT_KEY_ROWS, hot_keys, repeat, salted_join, spread
 
 FACT_COLUMNS = (
     "fact_sales_sk_key",
@@ -40,21 +41,23 @@ def join_sales(
     customers: DataFrame,
     payments: DataFrame,
     addresses: DataFrame,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Inner equi-joins of the six typed tables, projected to fact columns
     (without the surrogate key).
 
     Join order is chosen so the multiplied result is never shuffled again:
 
-    1. items x products on the product id (item-sized shuffle; the hot
-       bestseller is split by adaptive skew handling, and a small product
-       side is broadcast at run time by adaptive execution);
+    1. items x products on the product id (item-sized shuffle);
     2. orders x (customers x addresses) on the customer id (order-sized);
-    3. the two results x payments on the order id, where all three sides are
-       hash-partitioned by order id, so the fan-out happens in the last
-       stage and goes straight to the writer.
-
-    Every input is pruned to the columns the fact needs before any shuffle.
+    3. the two results x payments on the order id, all hash-partitioned by
+       (order id, salt), so the fan-out happens in the last stage and goes
+       straight to the writer.
+
+    Each join splits keys with at least ``hot_rows`` rows on its large side
+    (a bestseller, a guest account, an order with huge numbers of items)
+    over several tasks; see :mod:`bazaarflow.operators.skew`. Every input is
+    pruned to the columns the fact needs before any shuffle.
     """
     it = items.select(
         F.col("OrderID").alias("i_order"),
@@ -66,18 +69,28 @@ def join_sales(
         F.col("Discounted_Price").alias("Discounted_price"),
         F.col("Actual_Price").alias("Actual_price"),
     )
-    priced = it.join(pr, F.col("i_product") == F.col("Product_ID"), "inner").drop("i_product")
+    priced = salted_join(it, pr, "i_product", "Product_ID", min_rows=hot_rows).drop("i_product")
 
     cu = customers.select(F.col("CustomerID").alias("Customer_ID"))
     ad = addresses.select(F.col("CustomerID").alias("a_customer"), F.col("AddressID").alias("Address_ID"))
     cust_addr = cu.join(ad, F.col("Customer_ID") == F.col("a_customer"), "inner").drop("a_customer")
     od = orders.select(F.col("OrderID").alias("Order_ID"), F.col("CustomerID").alias("o_customer"))
-    placed = od.join(cust_addr, F.col("o_customer") == F.col("Customer_ID"), "inner").drop("o_customer")
+    placed = salted_join(od, cust_addr, "o_customer", "Customer_ID", min_rows=hot_rows).drop("o_customer")
 
     pay = payments.select(F.col("OrderID").alias("p_order"), F.col("PaymentID").alias("Payment_ID"))
+    hot_orders = hot_keys(it, "i_order", hot_rows)
     fact = (
-        priced.join(placed, F.col("i_order") == F.col("Order_ID"), "inner")
-        .join(pay, F.col("Order_ID") == F.col("p_order"), "inner")
+        spread(priced, "i_order", hot_orders, "__bf_salt")
+        .join(
+            repeat(placed, "Order_ID", hot_orders, "__bf_salt_p"),
+            (F.col("i_order") == F.col("Order_ID")) & (F.col("__bf_salt") == F.col("__bf_salt_p")),
+            "inner",
+        )
+        .join(
+            repeat(pay, "p_order", hot_orders, "__bf_salt_y"),
+            (F.col("i_order") == F.col("p_order")) & (F.col("__bf_salt") == F.col("__bf_salt_y")),
+            "inner",
+        )
     )
     return fact.select(
         "Payment_ID",
