@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .merge import latest_per_key
 from .sequence import number_in_time
-from .skew import HOT_KEY_ROWS, salted_join
+from .skew import HOT_KEY_ROWS, hot_keys, salted_join
 from .star import join_sales, line_amount
 
 ITEM_REVENUE_COLUMNS = (
@@ -66,9 +66,13 @@ def item_revenue_detail(
         F.col("Product_Name").alias("product_name"),
     )
     # Both joins split hot keys (an order with a huge number of items, a
-    # bestseller) over several tasks.
-    dated = salted_join(it, od.withColumnRenamed("OrderID", "o_order"), "OrderID", "o_order", min_rows=hot_rows)
-    joined = salted_join(dated, pr, "ProductID", "Product_ID", min_rows=hot_rows)
+    # bestseller) over several tasks. The hot keys are counted on the item
+    # rows themselves (copies included, an upper bound), never on a join.
+    base = items.select("OrderID", "ProductID")
+    hot_orders = hot_keys(base, "OrderID", hot_rows)
+    hot_products = hot_keys(base, "ProductID", hot_rows)
+    dated = salted_join(it, od.withColumnRenamed("OrderID", "o_order"), "OrderID", "o_order", hot=hot_orders)
+    joined = salted_join(dated, pr, "ProductID", "Product_ID", hot=hot_products)
     return joined.select(
         *ITEM_REVENUE_COLUMNS[:-1],
         line_amount(F.col("Quantity"), F.col("unit_price")).alias("amount"),
