@@ -2,11 +2,15 @@
 
 Ids sharing an attribute value are linked to the smallest id holding that
 value (a star per value, one edge per id), so no value ever emits all pairs
-of its ids. Minimum labels then spread along the edges with pointer jumping
-(each id also adopts its label's label), until no label changes. Each round
-is a few joins and partial aggregations; its result is checkpointed to the
-cluster's checkpoint folder, which cuts the growing lineage and survives lost
-executors.
+of its ids. The edges are then rewired until every group is one star around
+its smallest id, alternating two steps:
+
+- large star: each id hands its larger neighbours to its smallest neighbour;
+- small star: each id hands its smaller neighbours to the smallest of them.
+
+Both steps keep the groups and need about log2 of the longest chain passes,
+so there is no limit on passes. Each pass is written to the cluster's shared
+folder and read back (see ``sinks/handover.py``).
 """
 
 from __future__ import annotations
@@ -14,55 +18,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
-
-# Upper bound on label-spreading rounds; pointer jumping needs about
-# log2(longest chain) rounds, so this is only hit by a bug.
-MAX_ROUNDS = 64
+from ..sinks.handover import Handover
 
 
 def star_edges(links: DataFrame) -> DataFrame:
-    """``(src, dst)`` both ways between each id and the smallest id sharing
-    an attribute value with it. ``links`` holds ``(node, attr)``."""
+    """``(src, dst)`` between each id and the smallest id sharing an attribute
+    value with it. ``links`` holds ``(node, attr)``."""
     hubs = links.groupBy("attr").agg(F.min("node").alias("hub"))
-    spokes = links.join(hubs, "attr").where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
-    return spokes.select(F.col("node").alias("src"), F.col("hub").alias("dst")).unionByName(
-        spokes.select(F.col("hub").alias("src"), F.col("node").alias("dst"))
+    spokes = links.join(hubs, "attr").where(F.col("node") != F.col("hub"))
+    return spokes.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return (
+        both.join(least, "src")
+        .where((F.col("dst") > F.col("src")) & (F.col("dst") != F.col("least")))
+        .select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = (
+        edges.join(least, "src")
+        .where(F.col("dst") != F.col("least"))
+        .select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    )
+    return moved.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
+
+
+def smallest_reachable(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node on an edge ``(src, dst)``: the smallest
+    node reachable from it, itself included. Edges may come in any direction
+    and repeatedly; null ends and loops are ignored."""
+    work = Handover(spark, "groups")
+    ordered = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    stars = work.save(ordered.distinct())
+
+    def shape(df: DataFrame) -> tuple:
+        # Equal counts and hash sums before and after a pass: no edge moved.
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+    before, after = None, shape(stars)
+    while before != after:
+        stars = work.save(_small_star(_large_star(stars)))
+        before, after = after, shape(stars)
+        work.drop_all_but_last()
+    return stars.select(F.col("src").alias("node"), F.col("dst").alias("label")).unionByName(
+        stars.select(F.col("dst").alias("node"), F.col("dst").alias("label")).distinct()
     )
 
 
 def connected_groups(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, group_id, group_size)`` with ``group_id`` the smallest node of
     the connected group; a node without links is its own group."""
-    shared_dir(spark)
-    edges = star_edges(links).checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        neighbour_min = (
-            edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nlabel")), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("nlabel").alias("nmin"))
-        )
-        spread = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nmin", "label")).alias("label")
-        )
-        jumped = spread.join(
-            spread.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label spreading did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("group_id"), "group_size")
+    labels = smallest_reachable(spark, star_edges(links))
+    grouped = (
+        nodes.select("node").distinct().join(labels, "node", "left")
+        .select("node", F.coalesce("label", "node").alias("group_id"))
+    )
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("node", "group_id", "group_size")
 
 
 def customer_identity_groups(spark: SparkSession, customers: DataFrame) -> DataFrame:

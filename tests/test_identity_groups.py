@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bazaarflow.operators.graph import customer_identity_groups
+from bazaarflow.operators.graph import connected_groups, customer_identity_groups
 from bazaarflow.plans import jobs
 
 from .conftest import data_dir
@@ -45,6 +45,15 @@ def test_chains_are_followed_to_any_length(spark):
     assert got["c5"] == ("c1", 5)
 
 
+def test_long_chain_is_one_group(spark):
+    # Made-up ids: neighbours in a chain of 500 share an attribute, the smallest id at the far end.
+    rows = [(f"c{i:03d}", f"a{i + k}") for i in range(500) for k in (0, 1)]
+    links = spark.createDataFrame(rows, "node string, attr string")
+    got = connected_groups(spark, links.select("node"), links).collect()
+    assert len(got) == 500
+    assert {(r.group_id, r.group_size) for r in got} == {("c000", 500)}
+
+
 def test_matches_brute_force_on_exports(spark):
     folder = data_dir("sf0.01")
     customers = jobs.silver.accepted_from_exports(spark, folder, ("customers",))["customers"]
