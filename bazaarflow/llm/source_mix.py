@@ -86,18 +86,19 @@ def mix_sources(
     shuffled = sized.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).withColumn(
         "block", F.pmod("place", F.lit(blocks))
     )
-    starts = shuffled.groupBy("source", "block").agg(F.sum("size").alias("words")).select(
-        "source", "block",
-        (F.sum("words").over(Window.partitionBy("source").orderBy("block")) - F.col("words")).alias("start"),
+    blocks_of = shuffled.groupBy("source", "block").agg(F.sum("size").alias("words")).alias("b").join(
+        sources.alias("s"), F.col("b.source").eqNullSafe(F.col("s.source"))
+    )
+    starts = blocks_of.select(
+        "b.source", "block", "source_size", "target",
+        (F.sum("words").over(Window.partitionBy("b.source").orderBy("block")) - F.col("words")).alias("start"),
     )
     in_block = (
         Window.partitionBy("source", "block").orderBy("place", "size", "doc_id")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    queued = shuffled.withColumn("upto", F.sum("size").over(in_block)).alias("d")
-    same_block = F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block"))
-    queued = queued.join(starts.alias("b"), same_block).alias("q").join(
-        sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
+    queued = shuffled.withColumn("upto", F.sum("size").over(in_block)).alias("d").join(
+        starts.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block"))
     )
     turns = [
         F.coalesce(
