@@ -18,7 +18,6 @@ import codecs
 import hashlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
 
 import regex
 from pyspark import SparkContext
@@ -62,12 +61,20 @@ class BpeTransducer:
 
     def merge(self, text: bytes) -> list[int]:
         """Encoding by repeated merges of the pair with the lowest rank."""
+        rank_of, never = self.ranks.get, 1 << 62
         parts = [text[k : k + 1] for k in range(len(text))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 62), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 62:
+        pairs = [rank_of(text[k : k + 2], never) for k in range(len(text) - 1)]
+        while pairs:
+            lowest = min(pairs)
+            if lowest == never:
                 break
+            at = pairs.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank_of(parts[at - 1] + parts[at], never)
+            if at < len(pairs):
+                pairs[at] = rank_of(parts[at] + parts[at + 1], never)
         return [self.ranks[p] for p in parts]
 
     def _fits(self, before: int | None, token: int) -> bool:
@@ -115,35 +122,37 @@ class BpeTransducer:
         return out[::-1]
 
 
+class _Packed(dict):
+    """Ids of each text as little-endian unsigned 32-bit integers, kept for
+    short ones; begins again when full."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        packed = self.encode(text)
+        if len(text) < 64:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[text] = packed
+        return packed
+
+
 class TextEncoder:
-    """Encodes whole texts, keeping the ids of frequent words.
+    """Encodes whole texts, keeping the ids of frequent words and pieces.
 
     A space before a visible character always begins a new piece, so texts are
     cut there first and each word is split and encoded once."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.transducer = BpeTransducer(ranks)
-        self._after_space = self._Words(self.encode_pieces, " ")
+        self._pieces = _Packed(lambda piece: pack_ids(self.transducer.encode(piece.encode())))
+        self._after_space = _Packed(lambda word: self.encode_pieces(" " + word))
         self._space_run = regex.compile(r" \s").search
         self._split = regex.compile(SPLIT).findall
 
-    class _Words(dict):
-        """Ids of each word as little-endian unsigned 32-bit integers."""
-
-        def __init__(self, encode: Callable[[str], bytes], before: str) -> None:
-            self.encode, self.before = encode, before
-
-        def __missing__(self, word: str) -> bytes:
-            packed = self.encode(self.before + word)
-            if len(word) < 64:
-                if len(self) >= KEPT_WORDS:
-                    self.clear()
-                self[word] = packed
-            return packed
-
     def encode_pieces(self, text: str) -> bytes:
-        encode = self.transducer.encode
-        return pack_ids(chain.from_iterable(encode(piece.encode()) for piece in self._split(text)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def packed(self, text: str) -> bytes:
         if self._space_run(text):

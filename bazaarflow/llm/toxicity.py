@@ -71,20 +71,25 @@ class OrdinalModel:
         return score
 
 
-def typical_features(texts: list[Counter[bytes]], toxic: np.ndarray) -> dict[bytes, float]:
+def typical_features(texts: list[bytes], toxic: np.ndarray) -> dict[bytes, float]:
     """The features whose share of toxic texts most exceeds that of clean ones,
     with the z-score of the difference. A feature of fewer texts than a
     hundredth of the toxic ones is left out: copies of one text could make it
     look typical."""
+
+    def features(text: bytes) -> set[bytes]:
+        return {f for w in distinct_words(text) for f in word_features(w)}
+
     totals = [max(1, int((toxic == k).sum())) for k in (0, 1)]
-    counts = [Counter(f for found, t in zip(texts, toxic) if t == k for f in found) for k in (0, 1)]
+    in_toxic = Counter(f for text, t in zip(texts, toxic) if t == 1 for f in features(text))
+    in_toxic = {f: n for f, n in in_toxic.items() if n >= max(4, 0.01 * totals[1])}
+    in_clean = Counter(f for text, t in zip(texts, toxic) if t == 0 for f in features(text) & in_toxic.keys())
     scores = {}
-    for feature, a in counts[1].items():
-        if a >= max(4, 0.01 * totals[1]):
-            b = counts[0][feature]
-            mean = (a + b) / sum(totals)
-            spread = (mean * (1 - mean) * (1 / totals[0] + 1 / totals[1])) ** 0.5
-            scores[feature] = (a / totals[1] - b / totals[0]) / max(spread, 1e-9)
+    for feature, a in in_toxic.items():
+        b = in_clean[feature]
+        mean = (a + b) / sum(totals)
+        spread = (mean * (1 - mean) * (1 / totals[0] + 1 / totals[1])) ** 0.5
+        scores[feature] = (a / totals[1] - b / totals[0]) / max(spread, 1e-9)
     kept = sorted((f for f in scores if scores[f] > 4), key=lambda f: (-scores[f], f))[:VOCABULARY]
     return {f: scores[f] for f in kept}
 
@@ -92,10 +97,9 @@ def typical_features(texts: list[Counter[bytes]], toxic: np.ndarray) -> dict[byt
 def fit_ordinal(texts: list[bytes], toxic: np.ndarray, steps: int = 600, rate: float = 0.3) -> OrdinalModel:
     """Fit weights and thresholds by penalised likelihood. Without toxic (or
     clean) examples every text gets the same severity."""
-    found = [Counter(f for w in distinct_words(t) for f in word_features(w)) for t in texts]
-    scores = typical_features(found, toxic)
+    scores = typical_features(texts, toxic)
     place = {f: k for k, f in enumerate(scores)}
-    known = [{place[f]: n for f, n in features.items() if f in place} for features in found]
+    known = [Counter(place[f] for w in distinct_words(t) for f in word_features(w) if f in place) for t in texts]
     whole_words = {k for f, k in place.items() if f.endswith(b" ")}
     hits = np.array([len(whole_words & features.keys()) for features in known], int)
     grades = np.where(toxic == 1, np.searchsorted(GRADE_STARTS, hits, side="right"), 0)
