@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import is_lineage
 from ..functions.text import clean_text, exceeds_length
 
 Parser = Callable[[Column], Column]
@@ -112,7 +113,7 @@ def type_rows(df: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> Data
         declared = set(entity.column_names) | set(keep)
         extras = {f.name: f for f in entity.extra_fields}
         for name in df.columns:
-            if name in declared or name.startswith("_"):
+            if name in declared or is_lineage(name):
                 continue
             extra = extras.get(name, Field(name))
             cols.append(_typed_column(df, extra))
@@ -157,8 +158,8 @@ def rejected_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     ``rule`` and ``column`` name the first broken rule; ``violations`` lists
     them all.
     """
-    raw_cols = [c for c in raw.columns if not c.startswith("_")]
-    keep = tuple(c for c in raw.columns if c.startswith("_"))
+    raw_cols = [c for c in raw.columns if not is_lineage(c)]
+    keep = tuple(c for c in raw.columns if is_lineage(c))
     staged = raw.select(
         "*", F.to_json(
             F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in raw_cols]),

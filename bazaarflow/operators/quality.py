@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import is_lineage
 from ..functions.text import parse_finite_number
 
 # Internal aggregate names; a data column of the same name cannot collide.
@@ -27,7 +28,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _data_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if not c.startswith("_")]
+    return [c for c in df.columns if not is_lineage(c)]
 
 
 def _q(name: str) -> Column:
@@ -136,7 +137,7 @@ def summary_stats(tables: dict[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for name, df in tables.items():
-        fields = [f for f in df.schema.fields if not f.name.startswith("_") and _is_profiled(f.dataType)]
+        fields = [f for f in df.schema.fields if not is_lineage(f.name) and _is_profiled(f.dataType)]
         aggs = []
         rows = []
         for i, f in enumerate(fields):
@@ -185,7 +186,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
     rows = []
     text_null, num_null = F.lit(None).cast("string"), F.lit(None).cast("double")
     for i, f in enumerate(df.schema.fields):
-        if f.name.startswith("_"):
+        if is_lineage(f.name):
             continue
         c = _q(f.name)
         profiled = _is_profiled(f.dataType)

@@ -36,9 +36,10 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame
 
 
 def spread(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
-    """The large side: rows of a hot key get a random salt in [0, salts)."""
+    """The large side: rows of a hot key get a salt in [0, salts).
+    It is a hash of the row, so a stage that runs again deals rows out alike."""
     marked = df.join(F.broadcast(hot), F.col(key) == F.col(_HOT), "left")
-    value = F.when(F.col(_SALTS).isNotNull(), F.floor(F.rand(17) * F.col(_SALTS))).otherwise(F.lit(0))
+    value = F.when(F.col(_SALTS).isNotNull(), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col(_SALTS))).otherwise(F.lit(0))
     return marked.withColumn(salt, value.cast("int")).drop(_HOT, _SALTS)
 
 

@@ -1,13 +1,16 @@
 """Catalog tables of the three layers and the quality layer.
 
 Tables are external Parquet tables under one root folder, one database per
-layer, so a new session can find them again by location. Stock Spark has no
-transactional table format, so writes assume a single writer; a failed write
-is repaired by running the job again (every job rebuilds what it writes).
+layer, so a new session can find them again by location. Replacing a table
+writes a new version folder and then points the table at it: results that
+still read the old version stay right, and a write that stops half way leaves
+the old version in place. Old versions are kept; remove them when no job reads
+them any more. Writes assume a single writer per table.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -18,6 +21,9 @@ from pyspark.sql import types as T
 from ..session import warehouse_dir
 
 
+VERSION = "version-"
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """Where the layers live and what the databases are called."""
@@ -65,7 +71,7 @@ def register_table(spark: SparkSession, lh: Lakehouse, layer: str, table: str) -
     if table_exists(spark, lh, layer, table):
         spark.catalog.refreshTable(lh.name(layer, table))
         return True
-    path = lh.path(layer, table)
+    path = latest_version(spark, lh.path(layer, table))
     try:
         spark.read.format(lh.data_format).load(path).schema
     except AnalysisException:
@@ -78,19 +84,32 @@ def register_table(spark: SparkSession, lh: Lakehouse, layer: str, table: str) -
     return True
 
 
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest complete version folder under ``path``, or ``path`` itself
+    where none is (tables that a stream appends to have no versions)."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return path
+    names = sorted(s.getPath().getName() for s in files.listStatus(folder) if s.isDirectory())
+    complete = [
+        n for n in names
+        if n.startswith(VERSION) and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))
+    ]
+    return f"{path}/{complete[-1]}" if complete else path
+
+
 def replace_table(
     spark: SparkSession, lh: Lakehouse, layer: str, table: str, df: DataFrame
 ) -> DataFrame:
-    """Create the table or replace all its rows; returns a scan of it."""
+    """Create the table or replace all its rows; returns a scan of the version
+    written, which later replacements don't touch."""
     create_layer(spark, lh, layer)
-    (
-        df.write.format(lh.data_format)
-        .mode("overwrite")
-        .option("path", lh.path(layer, table))
-        .saveAsTable(lh.name(layer, table))
-    )
-    spark.catalog.refreshTable(lh.name(layer, table))
-    return spark.table(lh.name(layer, table))
+    name, version = lh.name(layer, table), f"{lh.path(layer, table)}/{VERSION}{time.time_ns():020d}"
+    df.write.format(lh.data_format).save(version)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+    spark.sql(f"CREATE TABLE {name} USING {lh.data_format} LOCATION '{version}'")
+    return spark.table(name)
 
 
 def create_empty_table(

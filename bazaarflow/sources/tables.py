@@ -54,6 +54,12 @@ def scan_layer(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     }
 
 
+def is_lineage(column: str) -> bool:
+    """Whether the pipeline itself added the column; data columns may start
+    with ``_`` too."""
+    return column in ("_source_file", ROW_ORDER)
+
+
 def without_lineage(df: DataFrame) -> DataFrame:
-    """Drop the pipeline's own lineage columns (names starting with ``_``)."""
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if not c.startswith("_")])
+    """Drop the pipeline's own lineage columns."""
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if not is_lineage(c)])

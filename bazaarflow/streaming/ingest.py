@@ -22,7 +22,8 @@ from ..sources.landing import QUOTED_MULTILINE, SOURCE_FILE, header_of
 def landing_stream(spark: SparkSession, folder: str, header: list[str], files_per_batch: int = 1) -> DataFrame:
     """Stream of raw rows from ``*.csv`` files in ``folder``.
 
-    The header (known from the first file) fixes the stream's columns; values
+    The header (known from the first file) fixes the stream's columns; a later
+    file with another header stops the stream instead of filling wrong columns. Values
     lose surrounding white space and empty values become null, as in the
     batch load, and each row records its source file.
     """
@@ -32,6 +33,7 @@ def landing_stream(spark: SparkSession, folder: str, header: list[str], files_pe
         spark.readStream.options(**QUOTED_MULTILINE)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", "*.csv")
+        .option("enforceSchema", "false")
         .schema(schema)
         .csv(folder)
     )

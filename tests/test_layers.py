@@ -48,3 +48,20 @@ def test_null_count_row_keeps_column_names_and_counts_zero_on_empty(spark):
     df = spark.createDataFrame([(None, float("nan")), ("", 1.0)], "count string, x double")
     assert null_count_row(df).first().asDict() == {"count": 1, "x": 0}
     assert null_count_row(df.limit(0)).first().asDict() == {"count": 0, "x": 0}
+
+
+def test_earlier_results_survive_a_replacement(spark, lakehouse):
+    first = lk.replace_table(spark, lakehouse, lakehouse.gold, "kept", spark.range(3).toDF("id"))
+    second = lk.replace_table(spark, lakehouse, lakehouse.gold, "kept", first.where("id > 0"))
+    assert (first.count(), second.count()) == (3, 2)
+
+
+def test_half_written_version_is_ignored(spark, lakehouse):
+    lk.replace_table(spark, lakehouse, lakehouse.gold, "half", spark.range(3).toDF("id"))
+    path = lakehouse.path(lakehouse.gold, "half")
+    spark.range(9).toDF("id").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{path}/{lk.VERSION}{10**19}"
+    )
+    spark.sql(f"DROP TABLE {lakehouse.name(lakehouse.gold, 'half')}")
+    assert lk.register_table(spark, lakehouse, lakehouse.gold, "half")
+    assert spark.table(lakehouse.name(lakehouse.gold, "half")).count() == 3
