@@ -22,17 +22,13 @@ from ..sinks.handover import Handover
 from .text_stats import with_counts
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-
-
-#: Values that grow as a text gets worse, each with its cutoffs from loose to tight.
+#: Shares that grow as a text gets worse (part, whole), each with its cutoffs from loose to tight.
 RULES = {
-    "symbols_per_word": (_share("n_symbols", "n_words"), [3, 2, 1.5, 1, 0.75, 0.5, 0.35, 0.25, 0.15, 0.1, 0.05]),
-    "repeated_words": (_share("n_repeat_words", "n_words"), [0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1]),
-    "repeated_lines": (_share("n_dup_lines", "n_lines"), [0.9, 0.75, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1]),
-    "upper_case": (_share("n_upper", "word_chars"), [0.9, 0.75, 0.6, 0.5, 0.4, 0.3, 0.2]),
-    "loud_marks": (_share("n_marks", "n_words"), [2, 1.5, 1, 0.75, 0.5, 0.35, 0.25, 0.15]),
+    "symbols_per_word": (("n_symbols", "n_words"), [3, 2, 1.5, 1, 0.75, 0.5, 0.35, 0.25, 0.15, 0.1, 0.05]),
+    "repeated_words": (("n_repeat_words", "n_words"), [0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1]),
+    "repeated_lines": (("n_dup_lines", "n_lines"), [0.9, 0.75, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1]),
+    "upper_case": (("n_upper", "word_chars"), [0.9, 0.75, 0.6, 0.5, 0.4, 0.3, 0.2]),
+    "loud_marks": (("n_marks", "n_words"), [2, 1.5, 1, 0.75, 0.5, 0.35, 0.25, 0.15]),
 }
 
 #: Strata by length, since shares vary more in short texts: first word count of each.
@@ -42,6 +38,11 @@ MAX_FALSE = 0.02
 CONFIDENCE = 0.95
 
 
+def _value(rule: str) -> Column:
+    part, whole = RULES[rule][0]
+    return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+
+
 def base_failed() -> Column:
     """Under 50 words, or over half of the words in repeated 3-word windows."""
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -89,9 +90,9 @@ def certified_cutoffs(
         labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct(), "doc_id"
     )
     sums = [F.count_if(F.col("quality") == q).alias(f"all_{q}") for q in (0, 1)]
-    for name, (value, cutoffs) in RULES.items():
+    for name, (_, cutoffs) in RULES.items():
         sums += [
-            F.count_if((F.col("quality") == q) & (value > c)).alias(f"{name}_{k}_{q}")
+            F.count_if((F.col("quality") == q) & (_value(name) > c)).alias(f"{name}_{k}_{q}")
             for k, c in enumerate(cutoffs) for q in (0, 1)
         ]
     chance = (1 - confidence) / (len(RULES) * len(LENGTH_BANDS))
@@ -108,7 +109,7 @@ def certified_cutoffs(
 def passes(cutoffs: dict[tuple[int, str], float]) -> Column:
     """True where neither the base rules nor a proven cutoff rejects the row."""
     rejected = [
-        (length_band() == band) & (RULES[name][0] > cutoff) for (band, name), cutoff in sorted(cutoffs.items())
+        (length_band() == band) & (_value(name) > cutoff) for (band, name), cutoff in sorted(cutoffs.items())
     ]
     return ~reduce(lambda a, b: a | b, rejected, base_failed())
 
