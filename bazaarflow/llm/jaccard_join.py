@@ -8,8 +8,8 @@ prune nothing. The join therefore goes in steps, each of which is exact:
 
 1. Rings around the empty set: sizes of linked sets differ by a bounded factor.
    Each ring is joined with itself and the next one's near edge.
-2. Blocks: within a ring, all possible shingles are dealt into one part more
-   than linked sets can have differences. So they agree in at least one part
+2. Blocks: within a ring, all possible shingles are dealt into more parts than
+   linked sets can have differences. So they agree in at least one part
    entirely, and texts that share no such part need no comparison.
 3. Regions: each block elects as pivot the text that is in most blocks. A
    pivot and all texts that share a block with it form its region. Texts within
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,21 @@ def ring_starts(longest: int = 1 << 31) -> list[int]:
 _RINGS = np.array(ring_starts())
 
 
+@cache
+def ring_parts(ring: int, percent: int) -> tuple[int, int]:
+    """Most differences of linked sets in a ring, and how many parts to deal
+    its shingles into: more than that, and enough for a set to have more filled
+    parts than differences. Then linked sets agree in a filled part, and empty
+    ones, which unrelated sets share as well, need no key."""
+    smallest, largest = int(_RINGS[ring]), int(_RINGS[ring + 1]) - 1
+    differences = (100 - percent) * largest // percent
+    for parts in range(differences + 1, 2 * differences + 2):
+        empty = parts * math.exp(-smallest / parts)
+        if parts - empty - 2 * math.sqrt(empty) > differences:
+            return differences, parts
+    return differences, differences + 1
+
+
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the set's parts in its ring, and in the ring before if a linked
     set may lie there. Sets with a Jaccard index of ``percent`` or more share
@@ -75,13 +91,14 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         largest = int(_RINGS[at + 1]) - 1
         if at < ring and 100 * largest < percent * size:
             continue
-        # A set of this ring differs from a linked one, not smaller, in at most so many shingles.
-        parts = (100 - percent) * largest // percent + 1
+        differences, parts = ring_parts(at, percent)
         part = (spread_bits(shingles) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part.astype(np.int64), spread_bits(shingles ^ np.uint64(0x5851F42D4C957F2D)))
         names = np.arange(parts, dtype=np.uint64) + np.uint64(at << 40)
-        keys.append(spread_bits(sums ^ spread_bits(names + np.uint64(1))))
+        named = spread_bits(sums ^ spread_bits(names + np.uint64(1)))
+        filled = np.bincount(part.astype(np.int64), minlength=parts) > 0
+        keys.append(named[filled] if filled.sum() > differences else named)
     return np.concatenate(keys).view(np.int64)
 
 
