@@ -28,9 +28,9 @@ from .words import per_text, utf8
 #: How texts are split before encoding; the rank files are made for this pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Transitions and encoded words that a task keeps; each store starts again beyond it.
-KEPT_MOVES = 800_000
-KEPT_WORDS = 300_000
+# Transitions and encoded words that a Python worker keeps; each store starts again beyond it.
+KEPT_MOVES = 1_000_000
+KEPT_WORDS = 1_000_000
 
 # Tokens that are decoded at a time.
 RUN = 4096
@@ -42,22 +42,42 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class _State(dict):
+    """Next state and the token that ends there, by the byte read; found when first needed.
+
+    ``places`` lists (bytes of a token begun, token before it), the place just reached last."""
+
+    __slots__ = ("places", "move")
+
+    def __init__(self, places: tuple, move: Callable[[tuple, int], tuple[_State, int]]) -> None:
+        self.places, self.move = places, move
+
+    def __missing__(self, byte: int) -> tuple[_State, int]:
+        found = self[byte] = self.move(self.places, byte)
+        return found
+
+
 class BpeTransducer:
     """Encodes pieces of text given as bytes; tokens are named by their ranks."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.length_of = {rank: len(token) for token, rank in ranks.items()}
         self.open = {token[:k] for token in ranks for k in range(1, len(token))}
-        self._fit: dict[tuple[int | None, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        # A state lists (bytes of a token begun, token before it), the place just reached last.
-        start = ((b"", None),)
-        self._states = [start]
-        self._numbers = {start: 0}
-        self._moves: dict[int, tuple[int, int]] = {}
+        self._fit: dict[tuple[int | None, int], bool] = {}
+        self._states: dict[tuple, _State] = {}
+        self._moves = 0
+        self._start = self._state(((b"", None),))
+
+    def _state(self, places: tuple) -> _State:
+        state = self._states.get(places)
+        if state is None:
+            state = self._states[places] = _State(places, self._move)
+        return state
 
     def merge(self, text: bytes) -> list[int]:
         """Encoding by repeated merges of the pair with the lowest rank."""
@@ -81,44 +101,42 @@ class BpeTransducer:
         known = self._fit.get((before, token))
         if known is None:
             pair = [token] if before is None else [before, token]
-            known = self._fit[before, token] = self.merge(b"".join(self.bytes_of[t] for t in pair)) == pair
+            both = b"".join(map(self.bytes_of.__getitem__, pair))
+            # Two tokens that are one token together would have been merged.
+            known = (before is None or both not in self.ranks) and self.merge(both) == pair
+            self._fit[before, token] = known
         return known
 
-    def _move(self, number: int, byte: int) -> tuple[int, int]:
+    def _move(self, places: tuple, byte: int) -> tuple[_State, int]:
         """State after ``byte``, and the token that ends there."""
-        items, ended = [], None
-        for begun, before in self._states[number]:
-            grown = begun + bytes((byte,))
+        self._moves += 1
+        read, items, ended = bytes((byte,)), [], None
+        for begun, before in places:
+            grown = begun + read
             if ended is None:
                 token = self.ranks.get(grown)
                 if token is not None and self._fits(before, token):
                     ended = token
             if grown in self.open:
                 items.append((grown, before))
-        state = (*items, (b"", ended))
-        if state not in self._numbers:
-            self._numbers[state] = len(self._states)
-            self._states.append(state)
-        return self._numbers[state], ended
+        return self._state((*items, (b"", ended))), ended
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self._moves) > KEPT_MOVES:
+        if self._moves > KEPT_MOVES:
             self._forget()
-        state, ends, moves = 0, [], self._moves
+        state, ends = self._start, []
         for byte in piece:
-            move = moves.get(state << 8 | byte)
-            if move is None:
-                move = moves[state << 8 | byte] = self._move(state, byte)
-            state, token = move
+            state, token = state[byte]
             ends.append(token)
         # Each place knows the one token that ends there, so the way back is unique.
-        out, at = [], len(piece)
+        out, at, length_of = [], len(piece), self.length_of
         while at:
-            out.append(ends[at - 1])
-            at -= len(self.bytes_of[out[-1]])
+            token = ends[at - 1]
+            out.append(token)
+            at -= length_of[token]
         return out[::-1]
 
 
@@ -189,8 +207,14 @@ def decode_stream(parts: Iterable[Sequence[int]], bytes_of: dict[int, bytes]) ->
     yield decoder.decode(b"", final=True)
 
 
+_encoders: list[TextEncoder] = []
+
+
 def _start(ranks: dict[bytes, int], one: Callable[[TextEncoder, bytes], tuple]) -> Callable[[bytes], tuple]:
-    encoder = TextEncoder(ranks)
+    """A function of one text. Tasks that follow each other in a Python worker share an encoder."""
+    if not _encoders or _encoders[0].transducer.ranks is not ranks:
+        _encoders[:] = [TextEncoder(ranks)]
+    encoder = _encoders[0]
     return lambda text: one(encoder, text)
 
 
