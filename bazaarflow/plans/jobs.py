@@ -348,8 +348,8 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out orders scored by a return classifier trained on earlier ones."""
-    t = silver.accepted_from_exports(spark, source_dir, ("orders", "returns"))
-    return models.return_risk_model(t["orders"], _items_detail(spark, source_dir), t["returns"])
+    t = silver.accepted_from_exports(spark, source_dir, ("orders", "returns", "customers"))
+    return models.return_risk_model(t["orders"], _items_detail(spark, source_dir), t["returns"], t["customers"])
 
 
 def delivery_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,6 +31,21 @@ def test_return_model_scores_held_out_orders(spark):
     assert 0.0 <= row[0] <= row[1] <= 1.0 and row[2] > 0
 
 
+def test_return_model_tells_returned_orders_apart(spark):
+    # Made-up orders: those from the web with many units come back.
+    rows = [(f"O{k}", f"C{k % 9}", dt.datetime(2023 + k % 2, 1 + k % 12, 1 + k % 28), "T1", "web" if k % 3 else "shop") for k in range(240)]
+    orders = spark.createDataFrame(rows, "OrderID string, CustomerID string, OrderDate timestamp, ShippingTierID string, OrderChannel string")
+    detail = spark.createDataFrame(
+        [(f"O{k}", 1 + 5 * (k % 3), 10, "books") for k in range(240)], "OrderID string, Quantity int, amount bigint, category string"
+    )
+    returns = orders.where("OrderChannel = 'web'").select("OrderID")
+    customers = spark.createDataFrame([("C1", dt.date(1990, 1, 1), None)], "CustomerID string, DateOfBirth date, RegistrationDate date")
+    scored = models.return_risk_model(orders, detail, returns, customers).collect()
+    back = [r.return_probability for r in scored if r.returned]
+    stayed = [r.return_probability for r in scored if not r.returned]
+    assert len(scored) == 120 and min(back) > max(stayed)
+
+
 def test_segments_cover_every_rfm_customer(spark):
     folder = data_dir(FOLDER)
     seg = jobs.customer_segments(spark, folder)
