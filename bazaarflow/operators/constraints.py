@@ -92,18 +92,19 @@ def primary_key_violations(accepted: dict[str, DataFrame], entities: dict[str, E
 
 def foreign_key_violations(accepted: dict[str, DataFrame], entities: dict[str, Entity]) -> DataFrame:
     """``(child_table, child_column, parent_table, parent_column, violations)``
-    per declared reference. A null child key satisfies the reference; the
-    parent is reduced to distinct keys before the anti-join."""
+    per declared reference. A null child key satisfies the reference. Child
+    rows are counted per key before the anti-join, so a key that many rows
+    share costs no more than any other."""
     frames = []
     for name, entity in entities.items():
         if name not in accepted:
             continue
         for fk in entity.foreign_keys:
             child = accepted[name].select(F.col(fk.column).alias("k")).where(F.col("k").isNotNull())
-            parent = accepted[fk.parent].select(F.col(fk.parent_column).alias("k")).distinct()
-            missing = child.join(parent, "k", "left_anti")
+            parent = accepted[fk.parent].select(F.col(fk.parent_column).alias("k"))
+            missing = child.groupBy("k").agg(F.count(F.lit(1)).alias("n")).join(parent, "k", "left_anti")
             frames.append(
-                missing.agg(F.count(F.lit(1)).alias("violations")).select(
+                missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
                     F.lit(name).alias("child_table"),
                     F.lit(fk.column).alias("child_column"),
                     F.lit(fk.parent).alias("parent_table"),

@@ -239,9 +239,12 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
 def orphan_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose key equals no parent key; null keys count as orphans.
 
-    The parent side is reduced to its distinct keys before the anti-join, so
-    repeated parents cost nothing and the shuffle carries one column.
+    Rows without a key skip the join. The parent side is only its key column,
+    repeated keys included: with both sides fresh from a shuffle, adaptive
+    execution can split a key that holds a large share of the child rows.
     """
     parent_key = parent_key or child_key
-    keys = parent.select(_q(parent_key).alias("__bf_parent_key")).where(F.col("__bf_parent_key").isNotNull()).distinct()
-    return child.join(keys, _q(child_key) == F.col("__bf_parent_key"), "left_anti")
+    keys = parent.select(_q(parent_key).alias("__bf_parent_key")).where(F.col("__bf_parent_key").isNotNull())
+    keyed = child.where(_q(child_key).isNotNull())
+    unknown = keyed.join(keys, _q(child_key) == F.col("__bf_parent_key"), "left_anti")
+    return unknown.unionAll(child.where(_q(child_key).isNull()))

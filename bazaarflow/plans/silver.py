@@ -12,7 +12,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..operators.conform import Entity, accepted_rows, rejected_rows, type_rows
@@ -201,7 +200,3 @@ def load_all_silver(
 def silver_tables(spark: SparkSession, lh: Lakehouse) -> dict[str, DataFrame]:
     """Scans of the loaded typed tables by typed name."""
     return {e.name: spark.table(lh.name(lh.silver, e.name)) for e in ENTITIES}
-
-
-def order_channel(df: DataFrame):
-    return F.col("OrderChannel") if "OrderChannel" in df.columns else F.lit(None).cast("string")
