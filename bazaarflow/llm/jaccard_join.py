@@ -237,9 +237,10 @@ def _links(regions: DataFrame, sets: DataFrame, percent: int, work: Handover) ->
         )
     )
     # Shell 0 holds what is linked to the pivot. Others are as thick as the reach, so that
-    # linked texts lie in the same shell or in neighbouring ones.
+    # linked texts lie in the same shell or in neighbouring ones. Each shell includes its far
+    # edge, as shell 0 does: a text linked to one at the reach may be at exactly twice the reach.
     shells = placed.withColumn("shell", F.when(F.col("near"), 0).otherwise(
-        F.greatest(F.lit(1), F.floor((F.col("distance") + 1e-9) / F.lit(reach)))
+        F.greatest(F.lit(1), F.floor((F.col("distance") - 1e-9) / F.lit(reach)))
     ).cast("int"))
     counts = work.save(shells.groupBy("pivot", "shell").agg(F.ceil(F.count(F.lit(1)) / F.lit(TILE_TEXTS)).alias("tiles")))
     own = F.pmod(F.xxhash64("node"), F.col("tiles"))

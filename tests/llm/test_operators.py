@@ -10,7 +10,7 @@ import pytest
 
 from bazaarflow.llm.byte_bpe import encode_documents, token_digests
 from bazaarflow.llm.exact_dedup import drop_copies, exact_groups
-from bazaarflow.llm.jaccard_join import drop_near_copies, near_groups
+from bazaarflow.llm.jaccard_join import _links, drop_near_copies, near_groups
 from bazaarflow.llm.main_text import extract_pages, main_text
 from bazaarflow.llm.quality_model import score_quality
 from bazaarflow.llm.quality_rules import at_most_by_chance, drop_poor, judge_quality
@@ -19,6 +19,7 @@ from bazaarflow.llm.secret_spans import find_secrets, find_spans, fit_field
 from bazaarflow.llm.source_mix import keep_mixed, mix_sources
 from bazaarflow.llm.toxicity import grade_toxicity
 from bazaarflow.llm.url_filter import judge_urls
+from bazaarflow.sinks.handover import Handover
 
 DOCS = "doc_id bigint, text string, source string, digest string, node bigint"
 ODD = [None, "", " \n\t", "one", "one two", "One TWO", "É é x", "a\x1cb c", "x " * 30_000]
@@ -76,6 +77,16 @@ def test_near_groups_equal_all_pairs(spark, size, percent):
         assert {r.doc_id for r in kept.collect()} == {k for k, (_, first) in want.items() if k == first}
 
 
+@pytest.mark.parametrize("percent,size", [(90, 10), (80, 5)])
+def test_chain_at_the_threshold_holds_around_any_pivot(spark, percent, size):
+    whole = list(range(size))
+    sets = spark.createDataFrame([(1, whole[:-1]), (2, whole), (3, whole[1:])], "node bigint, shingles array<bigint>")
+    for pivot in (1, 2, 3):
+        regions = spark.createDataFrame([(pivot, k) for k in (1, 2, 3) if k != pivot], "pivot bigint, node bigint")
+        links = _links(regions, sets, percent, Handover(spark, "test-links")).collect()
+        assert {frozenset(link) for link in links} == {frozenset((1, 2)), frozenset((2, 3))}
+
+
 def test_exact_groups_and_what_stays(spark):
     texts = [*ODD, "Same", "sAME", "same", "É", "é"] + ["often"] * 40
     docs = documents(spark, texts)
