@@ -7,7 +7,7 @@ most ``reach``. Texts of natural language are all about equally far (distance
 prune nothing. The join therefore goes in steps, each of which is exact:
 
 1. Rings around the empty set: sizes of linked sets differ by a bounded factor.
-   Each ring is joined with itself and the next one's near edge.
+   Each ring is joined with itself and the part of the later ones within reach.
 2. Blocks: within a ring, all possible shingles are dealt into more parts than
    linked sets can have differences. So they agree in at least one part
    entirely, and texts that share no such part need no comparison.
@@ -77,20 +77,18 @@ def ring_parts(ring: int, percent: int) -> tuple[int, int]:
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the set's parts in its ring, and in the ring before if a linked
-    set may lie there. Sets with a Jaccard index of ``percent`` or more share
+    """Keys of the set's parts in its ring, and in every ring before where a
+    linked set may lie. Sets with a Jaccard index of ``percent`` or more share
     at least one key."""
     size = len(shingles)
     if not size:
         return np.zeros(0, np.int64)
     ring = int(np.searchsorted(_RINGS, size, side="right")) - 1
     keys = []
-    for at in (ring, ring - 1):
-        if at < 0:
-            continue
+    for at in range(ring, -1, -1):
         largest = int(_RINGS[at + 1]) - 1
-        if at < ring and 100 * largest < percent * size:
-            continue
+        if 100 * largest < percent * size:
+            break
         differences, parts = ring_parts(at, percent)
         part = (spread_bits(shingles) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         sums = np.zeros(parts, np.uint64)

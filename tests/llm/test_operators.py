@@ -6,11 +6,12 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from bazaarflow.llm.byte_bpe import encode_documents, token_digests
 from bazaarflow.llm.exact_dedup import drop_copies, exact_groups
-from bazaarflow.llm.jaccard_join import _links, drop_near_copies, near_groups
+from bazaarflow.llm.jaccard_join import _links, drop_near_copies, near_groups, part_keys
 from bazaarflow.llm.main_text import extract_pages, main_text
 from bazaarflow.llm.quality_model import score_quality
 from bazaarflow.llm.quality_rules import at_most_by_chance, drop_poor, judge_quality
@@ -77,6 +78,15 @@ def test_near_groups_equal_all_pairs(spark, size, percent):
         assert {r.doc_id for r in kept.collect()} == {k for k, (_, first) in want.items() if k == first}
 
 
+@pytest.mark.parametrize("percent", [30, 50, 70, 80, 90])
+def test_linked_sets_of_any_sizes_share_a_key(percent):
+    draw = np.random.default_rng(percent)
+    for size in range(1, 120):
+        larger = draw.integers(0, 1 << 63, size).astype(np.uint64)
+        smaller = larger[: -(-percent * size // 100)]
+        assert np.intersect1d(part_keys(np.sort(larger), percent), part_keys(np.sort(smaller), percent)).size
+
+
 @pytest.mark.parametrize("percent,size", [(90, 10), (80, 5)])
 def test_chain_at_the_threshold_holds_around_any_pivot(spark, percent, size):
     whole = list(range(size))
