@@ -8,10 +8,10 @@ shape, the words around it and what kind of text it stands in; Viterbi decoding
 picks the best tags together. Its teachers are the patterns' own finds in a
 bounded sample of texts.
 
-A word can only be part of a secret if it has at least ``LEAST_LETTERS``
-characters and a digit. All other words are outside for certain, so decoding
-runs over each unbroken row of such words by itself and the result is that of
-decoding the whole text.
+Every word of a text may be a secret, whatever its length and letters. Decoding
+stays cheap as most words score so far on the outside that no tags around them
+could change it; only the rows of words between these are decoded step by step,
+with the same result.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ import random
 import re
 import string
 import zlib
+from array import array
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -42,13 +45,17 @@ KINDS = [kind for kind, _, _ in PATTERNS] + ["model"]
 # Texts the field is fitted on: with a find of the patterns, and without one.
 FITTED_TEXTS = (2_000, 2_000)
 
-LEAST_LETTERS = 8
+# Words whose features a task keeps, and their characters; the store starts again beyond it.
+KEPT_WORDS = 200_000
+KEPT_LETTERS = 20_000_000
+
+# Words of a row that the field is fitted on at a time.
+ROW = 8
+
 BUCKETS = 1 << 14
 OUTSIDE, BEGIN, INSIDE = range(3)
 
-_CANDIDATE = re.compile(r"(?<!\S)(?=\S*[0-9])\S{8,}")
-_WORD_BEFORE = re.compile(r"(\S+)\s+(\S+)\s*\Z")
-_WORD_AFTER = re.compile(r"\s*(\S+)")
+_WORD = re.compile(r"\S+")
 _KEY_LETTERS = string.ascii_letters + string.digits * 2 + "_-"
 _WRAPPING = "\"'`()[]{}<>,;:.!?*#$%&|"
 
@@ -67,7 +74,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _shape(word: str) -> str:
     """Runs of capitals, small letters, digits and marks, as ``A``, ``a``, ``9`` and themselves."""
-    plain = re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d", "9", word))
+    plain = re.sub(r"[^\W\d_]", lambda m: "A" if m[0] != m[0].lower() else "a", re.sub(r"\d", "9", word))
     return re.sub(r"(.)\1+", r"\1", plain)
 
 
@@ -75,50 +82,76 @@ def _bucket(feature: str) -> int:
     return zlib.crc32(feature.encode()) % BUCKETS
 
 
-def _features(text: str, start: int, end: int, setting: str) -> list[int]:
-    word = text[start:end]
-    core = word.strip(_WRAPPING)
-    kinds = "".join(k for k, p in (("A", "[A-Z]"), ("a", "[a-z]"), ("9", "[0-9]"), ("-", r"[^\w]")) if re.search(p, core))
-    shape, distinct = _shape(core), len(set(core))
-    before = _WORD_BEFORE.search(text, max(0, start - 80), start)
-    after = _WORD_AFTER.match(text, end, min(len(text), end + 40))
-    near = [before[1].lower(), before[2].lower()] if before else ["", ""]
+_KINDS = (("A", re.compile("[A-Z]")), ("a", re.compile("[a-z]")), ("9", re.compile("[0-9]")), ("-", re.compile(r"[^\w]")))
+_HEX = re.compile("[0-9a-fA-F]+")
+
+
+@lru_cache(1 << 16)
+def _look(shape: str, runs: int, found: int, length: int, distinct: int, is_hex: bool, digits: int, quotes: tuple) -> list[int]:
+    kinds = "".join(k for at, (k, _) in enumerate(_KINDS) if found >> at & 1)
     return [_bucket(f) for f in (
-        "bias",
-        f"shape {shape if len(shape) < 6 else 'mixed'}",
-        f"kinds {kinds}",
-        f"length {min(len(core), 64) // 4}",
-        f"runs {min(len(shape), 24) // 3} {kinds}",
-        f"distinct {min(distinct, 32) // 4}",
-        f"hex {bool(re.fullmatch('[0-9a-fA-F]+', core))} {min(len(core), 64) // 8}",
-        f"quoted {word[:1] in _QUOTES} {word[-1:] in _QUOTES}",
-        f"before {near[1]}",
-        f"earlier {near[0]}",
-        f"after {after[1].lower() if after else ''}",
-        f"setting {setting} {kinds}",
+        "bias", f"shape {shape}", f"kinds {kinds}", f"length {length}", f"runs {runs} {kinds}", f"distinct {distinct}",
+        f"hex {is_hex} {length // 2}", f"digits {digits}", f"quoted {quotes}",
     )]
 
 
+def _features(word: str) -> list[int]:
+    """Buckets of what the word shows itself (``OWN``), of what it is to the
+    word after it, the second after it and the one before it, and its kinds of letters."""
+    core, lower = word.strip(_WRAPPING), word[:80].lower().encode()
+    if core.isalpha() and core[1:] == core[1:].lower():  # the most common shapes
+        first = core[0] != core[0].lower()
+        shape, digits = ("Aa" if len(core) > 1 else "A") if first else "a", 0
+        found = 3 if first and core.isascii() and len(core) > 1 else 1 if first and core.isascii() else 2 if core.isascii() else -1
+    else:
+        shape, digits, found = _shape(core), sum(map(str.isdigit, core)), -1
+    if found < 0:
+        found = sum(bool(p.search(core)) << k for k, (_, p) in enumerate(_KINDS))
+    look = _look(
+        shape if len(shape) < 6 else "mixed", min(len(shape), 24) // 3, found, min(len(core), 64) // 4,
+        min(len(set(core)), 32) // 4, bool(_HEX.fullmatch(core)), min(digits, 15) // 2, (word[:1] in _QUOTES, word[-1:] in _QUOTES),
+    )
+    return [*look, *(zlib.crc32(lower, place) % BUCKETS for place in (1, 2, 3)), found]
+
+
+OWN, WIDTH = 9, 13
+
+
 _QUOTES = ('"', "'", "`")
 
 
-def _setting(text: str) -> str:
+def _setting(text: str) -> int:
     """What kind of text it is: by its assignments, braces and line length."""
     lines = text.count("\n") + 1
     code = text.count("=") + text.count("{") + text.count(";")
-    return f"{min(3, code // lines)}{min(3, len(text) // lines // 100)}"
+    return 4 * min(3, code // lines) + min(3, len(text) // lines // 100)
+
 
+# Bucket of each setting with each mix of kinds of letters.
+_IN_SETTING = np.array([[_bucket(f"setting {s} {kinds}") for kinds in range(16)] for s in range(16)])
 
-def candidate_rows(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Words that may belong to a secret, in unbroken rows."""
-    row: list[tuple[int, int]] = []
-    for m in _CANDIDATE.finditer(text):
-        if row and text[row[-1][1] : m.start()].strip():
-            yield row
-            row = []
-        row.append(m.span())
-    if row:
-        yield row
+
+class _Words(dict):
+    """Numbers words as they come and keeps their features; 0 is no word."""
+
+    def __init__(self) -> None:
+        self.flat, self.letters = array("i"), 0
+        self[""]
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.letters += len(word)
+        self.flat.extend(_features(word))
+        return number
+
+    def features(self, first: int = 0) -> np.ndarray:
+        return np.array(self.flat[first * WIDTH :], np.int64).reshape(-1, WIDTH)
+
+    def around(self, words: list[str]) -> np.ndarray:
+        """Numbers of the words, with two places before them and one after."""
+        numbers = np.zeros(len(words) + 3, np.int64)
+        numbers[2:-1] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return numbers
 
 
 @dataclass
@@ -128,32 +161,78 @@ class SecretField:
     emit: np.ndarray
     move: np.ndarray
 
-    def decode(self, rows: list[list[int]]) -> list[int]:
-        """Viterbi: the tags with the best total score."""
-        scores = self.emit[rows].sum(1)
+    def word_scores(self, features: np.ndarray) -> np.ndarray:
+        """What each word adds to the tags of itself, of the word after it, of
+        the second after it and of the one before it."""
+        own = sum(self.emit[features[:, k]] for k in range(OWN))
+        return np.stack([own, *(self.emit[features[:, k]] for k in range(OWN, WIDTH - 1))])
+
+    def decode(self, scores: np.ndarray, ends: bool) -> list[int]:
+        """Viterbi: the tags with the best total score, after a word outside
+        and, unless the text ends there, before another."""
         best, back = scores[0] + self.move[OUTSIDE], []
         for emitted in scores[1:]:
             through = best[:, None] + self.move
             back.append(through.argmax(0))
             best = through.max(0) + emitted
-        tags = [int(best.argmax())]
+        tags = [int((best if ends else best + self.move[:, OUTSIDE]).argmax())]
         for step in reversed(back):
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
+
+class SpanFinder:
+    """Tags whole texts by a field, keeping the scores of words."""
+
+    def __init__(self, field: SecretField) -> None:
+        self.field, self.in_setting = field, field.emit[_IN_SETTING]
+        # The most that the tags around a word can speak for each tag instead of outside.
+        into = (field.move - field.move[:, [OUTSIDE]]).max(0)
+        self.gain = into + np.maximum(0, (field.move - field.move[OUTSIDE]).max(1))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.scored = _Words(), 0
+        self.scores, self.kinds = np.zeros((4, 1024, 3)), np.zeros(1024, np.int64)
+
+    def _score(self, words: list[str], setting: int) -> np.ndarray:
+        if len(self.words) > KEPT_WORDS or self.words.letters > KEPT_LETTERS:
+            self._forget()
+        at, known = self.words.around(words), len(self.words)
+        if known > self.scored:
+            if known > len(self.kinds):
+                more = 2 * known - len(self.kinds)
+                self.scores = np.pad(self.scores, ((0, 0), (0, more), (0, 0)))
+                self.kinds = np.pad(self.kinds, (0, more))
+            features = self.words.features(self.scored)
+            self.scores[:, self.scored : known] = self.field.word_scores(features)
+            self.kinds[self.scored : known] = features[:, -1]
+            self.scored = known
+        own, before, earlier, after = self.scores
+        total = own.take(at[2:-1], 0) + self.in_setting[setting].take(self.kinds[at[2:-1]], 0)
+        return total + before.take(at[1:-2], 0) + earlier.take(at[:-3], 0) + after.take(at[3:], 0)
+
     def spans(self, text: str) -> Iterator[Span]:
-        setting = _setting(text)
-        for row in candidate_rows(text):
-            tags = self.decode([_features(text, a, b, setting) for a, b in row])
+        words = text.split()
+        if not words:
+            return
+        scores = self._score(words, _setting(text))
+        others = scores + self.gain
+        open_words = np.flatnonzero(np.maximum(others[:, BEGIN], others[:, INSIDE]) >= scores[:, OUTSIDE] - 1e-9)
+        places = None
+        for row in np.split(open_words, np.flatnonzero(np.diff(open_words) > 1) + 1):
+            tags = self.field.decode(scores[row], row[-1] == len(words) - 1) if len(row) else []
             for k, tag in enumerate(tags):
                 if tag == OUTSIDE or tag == INSIDE and k and tags[k - 1] != OUTSIDE:
                     continue
                 last = k
                 while last + 1 < len(row) and tags[last + 1] == INSIDE:
                     last += 1
-                found = text[row[k][0] : row[last][1]]
-                start = row[k][0] + len(found) - len(found.lstrip(_WRAPPING))
-                end = row[last][1] - (len(found) - len(found.rstrip(_WRAPPING)))
+                places = places or [m.span() for m in _WORD.finditer(text)]
+                start, end = places[row[k]][0], places[row[last]][1]
+                found = text[start:end]
+                start += len(found) - len(found.lstrip(_WRAPPING))
+                end -= len(found) - len(found.rstrip(_WRAPPING))
                 if end > start:
                     yield start, end, "model"
 
@@ -169,77 +248,124 @@ def _rewritten(text: str, draw: random.Random) -> str:
     return PATTERNS[0][1].sub(anew, text)
 
 
-def _examples(texts: list[str]) -> Iterator[tuple[list[list[int]], list[int]]]:
-    """Candidate rows and their true tags, also of the texts with secrets drawn
-    anew. Rows with a secret come a second time without the words before it, so
-    that the field also learns from the shape alone."""
-    blank = {_bucket("before "), _bucket("earlier ")}
-    draw = random.Random(17)
-    again = [_rewritten(t, draw) for t in texts if PATTERNS[0][1].search(t) for _ in range(3)]
-    for text in texts + again:
-        setting, known = _setting(text), pattern_spans(text)
-        for row in candidate_rows(text):
-            tags, last = [], None
-            for a, b in row:
-                hit = next((s for s in known if s[0] < b and a < s[1]), None)
-                tags.append(OUTSIDE if hit is None else INSIDE if last and hit[0] < last[1] else BEGIN)
-                last = hit
-            rows = [_features(text, a, b, setting) for a, b in row]
-            yield rows, tags
-            if any(tags):
-                yield [[f for k, f in enumerate(r) if k not in (8, 9)] + sorted(blank) for r in rows], tags
+def _examples(texts: list[str], words: _Words) -> Counter[bytes]:
+    """How often each row of ``ROW`` words comes in the texts, and in those with
+    secrets drawn anew: the words' numbers with those around them, how many are
+    words, which of them hold a secret's value (as bits), whether the word before
+    does, the setting, and whether the words before are hidden. Rows with a secret
+    come a second time so, for the field to learn from the shape alone."""
+    draw, rows = random.Random(17), Counter()
+
+    def read(text: str) -> None:
+        at, setting = words.around(text.split()), _setting(text)
+        count = len(at) - 3
+        values = [
+            m.start(m.lastindex or 0) for _, pattern, least in PATTERNS
+            for m in pattern.finditer(text) if len(m[m.lastindex or 0]) >= least
+        ]
+        holds = np.zeros(-(-count // ROW) * ROW, np.int64)
+        if values:
+            starts = [m.start() for m in _WORD.finditer(text)]
+            holds[np.searchsorted(starts, values, side="right") - 1] = 1
+        bits = holds.reshape(-1, ROW) @ (1 << np.arange(ROW))
+        table = np.zeros((len(bits), ROW + 8), np.int32)
+        padded = np.pad(at, (0, len(holds) - count))
+        table[:, : ROW + 3] = padded[np.arange(len(bits))[:, None] * ROW + np.arange(ROW + 3)]
+        table[:, ROW + 3] = np.minimum(ROW, count - np.arange(len(bits)) * ROW)
+        table[:, ROW + 4] = bits
+        table[1:, ROW + 5] = holds[ROW - 1 : -1 : ROW]
+        table[:, ROW + 6] = setting
+        hidden = table[bits > 0]
+        hidden[:, ROW + 7] = 1
+        rows.update(r.tobytes() for part in (table, hidden) for r in part)
+
+    for text in texts:
+        read(text)
+        if PATTERNS[0][1].search(text):
+            for _ in range(3):
+                read(_rewritten(text, draw))
+    return rows
 
 
 def fit_field(texts: list[str], passes: int = 60, rate: float = 0.5, penalty: float = 1e-4) -> SecretField:
-    """Maximise the penalised likelihood of the tags (forward-backward over all
-    rows at once). Without any find to learn from, nothing is tagged."""
-    examples = list(_examples(texts))
+    """Maximise the penalised likelihood of the tags of all words
+    (forward-backward over many rows at once, each given the tag before it).
+    Without any find to learn from, nothing is tagged."""
+    words = _Words()
+    counted = _examples(texts, words)
+    table = np.frombuffer(b"".join(counted), np.int32).reshape(-1, ROW + 8)
+    times = np.fromiter(counted.values(), float, len(counted))
+    del counted
     field = SecretField(np.zeros((BUCKETS, 3)), np.zeros((3, 3)))
-    if not any(any(tags) for _, tags in examples):
+    secrets = times[table[:, ROW + 4] > 0].sum() if len(table) else 0
+    if not secrets:
         field.emit[_bucket("bias"), OUTSIDE] = 1.0
         return field
-    longest = 8
-    cut = [(r[k : k + longest], t[k : k + longest]) for r, t in examples for k in range(0, len(r), longest)]
-    width = len(cut[0][0][0])
-    features = np.zeros((len(cut), longest, width), int)
-    truth, used = np.zeros((len(cut), longest), int), np.zeros((len(cut), longest), bool)
-    for k, (rows, tags) in enumerate(cut):
-        features[k, : len(rows)], truth[k, : len(rows)], used[k, : len(rows)] = rows, tags, True
-    flat, squares = features[used].ravel(), [np.full((BUCKETS, 3), 1e-8), np.full((3, 3), 1e-8)]
-    one = np.eye(3)
-    for _ in range(passes):
-        emitted = np.where(used[..., None], field.emit[features].sum(2), 0.0)
-        ahead, after = np.zeros_like(emitted), np.zeros_like(emitted)
-        ahead[:, 0] = emitted[:, 0] + field.move[OUTSIDE]
-        for t in range(1, longest):
-            step = np.logaddexp.reduce(ahead[:, t - 1, :, None] + field.move, 1) + emitted[:, t]
-            ahead[:, t] = np.where(used[:, t, None], step, ahead[:, t - 1])
-        for t in range(longest - 2, -1, -1):
-            step = np.logaddexp.reduce(field.move + (emitted[:, t + 1] + after[:, t + 1])[:, None, :], 2)
-            after[:, t] = np.where(used[:, t + 1, None], step, 0.0)
-        total = np.logaddexp.reduce(ahead[:, -1], 1)
-        chance = np.exp(ahead + after - total[:, None, None])
-        error = (one[truth] - chance)[used]
-        slope = np.stack([np.bincount(flat, np.repeat(error[:, k], width), BUCKETS) for k in range(3)], 1)
-        moved = (one[truth[:, 0]] - chance[:, 0]).sum(0)[None, :] * one[:, OUTSIDE, None]
-        for t in range(1, longest):
-            pair = np.exp(
-                ahead[:, t - 1, :, None] + field.move + (emitted[:, t] + after[:, t])[:, None, :] - total[:, None, None]
-            )
-            seen = one[truth[:, t - 1]][:, :, None] * one[truth[:, t]][:, None, :]
-            moved = moved + ((seen - pair) * used[:, t, None, None]).sum(0)
+    features = words.features()
+    squares, one = [np.full((BUCKETS, 3), 1e-8), np.full((3, 3), 1e-8)], np.eye(3)
+    everything = table, times
+    for turn in range(passes):
+        # Rows that the field is sure of hardly move it; they are looked at again every tenth time.
+        whole = turn % 10 < 2
+        if whole:
+            table, times, unsure = *everything, []
+        scores, in_setting, move = field.word_scores(features), field.emit[_IN_SETTING], np.exp(field.move)
+        per_word, per_setting, moved = np.zeros((4, len(features), 3)), np.zeros((256, 3)), np.zeros((3, 3))
+        for first in range(0, len(table), 1 << 16):
+            part, weight = table[first : first + (1 << 16)], times[first : first + (1 << 16), None]
+            shown = 1 - part[:, ROW + 7, None]
+            at = (part[:, 2 : ROW + 2], part[:, 1 : ROW + 1] * shown, part[:, :ROW] * shown, part[:, 3 : ROW + 3])
+            mixed = part[:, ROW + 6, None] * 16 + features[:, -1][at[0]]
+            emitted = in_setting.reshape(256, 3).take(mixed, 0)
+            for k in range(4):
+                emitted += scores[k].take(at[k], 0)
+            emitted = np.exp(emitted - emitted.max(2, keepdims=True))
+            used = np.arange(ROW) < part[:, ROW + 3, None]
+            truth = one[part[:, ROW + 4, None] >> np.arange(ROW) & 1]
+            before = one[part[:, ROW + 5]]
+            ahead, after = [before], [np.ones((len(part), 3))]
+            for t in range(ROW):
+                step = ahead[-1] @ move * emitted[:, t]
+                ahead.append(np.where(used[:, t, None], step / step.sum(1, keepdims=True), ahead[-1]))
+            for t in range(ROW - 1, 0, -1):
+                step = (emitted[:, t] * after[-1]) @ move.T
+                after.append(np.where(used[:, t, None], step / step.sum(1, keepdims=True), 1.0))
+            error = np.zeros_like(emitted)
+            for t, behind in enumerate(reversed(after)):
+                chance = ahead[t + 1] * behind
+                counts = weight * used[:, t, None]
+                error[:, t] = counts * (truth[:, t] - chance / chance.sum(1, keepdims=True))
+                here = emitted[:, t] * behind
+                total = (ahead[t] @ move * here).sum(1, keepdims=True)
+                last = truth[:, t - 1] if t else before
+                moved += (last * counts).T @ truth[:, t] - move * ((ahead[t] * counts / total).T @ here)
+            if whole:
+                unsure.append(np.abs(error / weight[..., None]).max((1, 2)) > 1e-4)
+            for tag in range(3):
+                wrong = error[..., tag].ravel()
+                per_setting[:, tag] += np.bincount(mixed.ravel(), wrong, 256)
+                for k in range(4):
+                    per_word[k, :, tag] += np.bincount(at[k].ravel(), wrong, len(features))
+        if whole:
+            chosen = np.concatenate(unsure)
+            table, times = table[chosen], times[chosen]
+        slope = np.zeros((BUCKETS, 3))
+        for tag in range(3):
+            slope[:, tag] += np.bincount(_IN_SETTING.ravel(), per_setting[:, tag], BUCKETS)
+            for k in range(WIDTH - 1):
+                slope[:, tag] += np.bincount(features[:, k], per_word[max(0, k - OWN + 1), :, tag], BUCKETS)
         for values, gained, square in zip((field.emit, field.move), (slope, moved), squares):
-            gained = gained / len(cut) - penalty * values
+            gained = gained / secrets - penalty * values
             square += gained**2
             values += rate * gained / np.sqrt(square)
     return field
 
 
-def find_spans(text: str, field: SecretField) -> list[Span]:
+def find_spans(text: str, finder: SpanFinder) -> list[Span]:
     """The patterns' spans, and the field's where no pattern found anything,
     by start and kind. Offsets count code points; the end is exclusive."""
     spans = pattern_spans(text)
-    spans += [s for s in field.spans(text) if not any(s[0] < b and a < s[1] for a, b, _ in spans)]
+    spans += [s for s in finder.spans(text) if not any(s[0] < b and a < s[1] for a, b, _ in spans)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -265,8 +391,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     field = fit_field([r.text for part in picked for r in part.collect()])
 
     def start() -> Callable[[bytes], tuple]:
+        finder = SpanFinder(field)
+
         def one(raw: bytes) -> tuple:
-            spans = find_spans(raw.decode("utf-8", "replace"), field)
+            spans = find_spans(raw.decode("utf-8", "replace"), finder)
             base = [s for s in spans if s[2] != "model"]
             counts = [sum(s[2] == kind for s in base) for kind in KINDS[:3]]
             return (*counts, hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans))

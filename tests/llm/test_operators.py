@@ -16,7 +16,7 @@ from bazaarflow.llm.main_text import extract_pages, main_text
 from bazaarflow.llm.quality_model import score_quality
 from bazaarflow.llm.quality_rules import at_most_by_chance, drop_poor, judge_quality
 from bazaarflow.llm.queries import URL_RULES, rank_file
-from bazaarflow.llm.secret_spans import find_secrets, find_spans, fit_field
+from bazaarflow.llm.secret_spans import SpanFinder, find_secrets, find_spans, fit_field
 from bazaarflow.llm.source_mix import keep_mixed, mix_sources
 from bazaarflow.llm.toxicity import grade_toxicity
 from bazaarflow.llm.url_filter import judge_urls
@@ -180,9 +180,17 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
     assert row.spans == "assign:7:56,hex:16:56"
     assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
-    found = find_spans("we keep xYz81_kQpL20vBnM4433aaTr here, see a12345@example.com", fit_field(texts))
+    found = find_spans("we keep xYz81_kQpL20vBnM4433aaTr here, see a12345@example.com", SpanFinder(fit_field(texts)))
     assert [s[2] for s in found] == ["model"]
-    assert find_spans("secret=token:abcdefgh", fit_field([])) == []
+    assert find_spans("secret=token:abcdefgh", SpanFinder(fit_field([]))) == []
+
+
+def test_secrets_without_digits_are_found_by_model():
+    # Made-up passwords.
+    draw = random.Random(13)
+    texts = [f"{prose(draw, 9)} password: {''.join(prose(draw, 3).title().split())} {prose(draw, 9)}" for _ in range(200)]
+    text = "the password is CorrectHorseBattery for now"
+    assert find_spans(text, SpanFinder(fit_field(texts))) == [(16, 35, "model")]
 
 
 def test_urls_follow_rules_then_trees(spark):
