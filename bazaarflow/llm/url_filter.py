@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..sinks.handover import Handover
 
-# Labelled URLs the trees are fitted on, and host endings with figures of their own.
+# Different labelled URLs the trees are fitted on, and host endings with figures of their own.
 FITTED_URLS = 20_000
 KNOWN_SUFFIXES = 1_000
 
@@ -95,14 +95,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         ((F.sum("blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"),
         F.log1p(F.count(F.lit(1))).alias("suffix_seen"),
     ).orderBy(F.desc("suffix_seen"), "suffix").limit(KNOWN_SUFFIXES)
-    full = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        urls.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
-    )
+
+    def assembled(some: DataFrame) -> DataFrame:
+        return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
+            some.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
+        )
+
+    full = assembled(urls)
     decided = F.col("found.verdict")
-    sample = work.save(
-        full.where(F.col("blocked").isNotNull()).orderBy(F.xxhash64("url"), "page_id").limit(FITTED_URLS)
-        .select("features", "blocked")
-    )
+    # Copies of a URL take one place in the sample.
+    chosen = labelled.select("url", "blocked").distinct().orderBy(F.xxhash64("url"), "url").limit(FITTED_URLS)
+    sample = work.save(assembled(lexical_features(with_host_and_path(chosen))).select("features", "blocked"))
     if sample.select("blocked").distinct().count() < 2:
         judged = full.withColumn("block_chance", F.lit(0.0))
     else:

@@ -203,6 +203,13 @@ def test_urls_follow_rules_then_trees(spark):
     assert all(r.verdict in ("allow", "block") for r in got.values())
 
 
+def test_url_copies_take_one_place_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("bazaarflow.llm.url_filter.FITTED_URLS", 40)
+    urls = [f"http://a{k}.{'com/x' if k % 2 else 'net/es/x'}" for k in range(12)] * 50 + ["http://b.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    assert judge_urls(pages, URL_RULES).where("rule is null").first().block_chance > 0
+
+
 def test_main_text_leaves_the_frame_out(spark):
     page = ("<title>t</title><nav><a href=/>Home</a></nav><header>Site</header><div class='cookie notice'>We use cookies</div>"
             "<article><h1>Head &amp; line</h1><p>First,\n long <b>text</b>, with commas.<p>Second<br>one.<script>x('</p>')</script>"
