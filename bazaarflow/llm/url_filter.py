@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from ..sinks.handover import Handover
 
-# Different labelled URLs the trees are fitted on, and host endings with figures of their own.
+# Different labelled URLs the trees are fitted on.
 FITTED_URLS = 20_000
-KNOWN_SUFFIXES = 1_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FEATURES = ["length", "path_length", "depth", "host_labels", "digit_ratio", "entropy", "parameters", "marks",
@@ -76,6 +75,14 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
+def suffix_figures(labelled: DataFrame) -> DataFrame:
+    """How often each host ending is blocked and seen among labelled URLs."""
+    return labelled.groupBy("suffix").agg(
+        ((F.sum("blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"),
+        F.log1p(F.count(F.lit(1))).alias("suffix_seen"),
+    )
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """A row per page: ``page_id``, ``host``, ``path``, ``rule`` (null if none
     fits), ``verdict`` (``allow`` or ``block``) and ``block_chance`` of the
@@ -90,15 +97,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     urls = work.save(lexical_features(ruled).withColumn("blocked", (F.col("found.verdict") == "block").cast("double")))
     labelled = urls.where(F.col("blocked").isNotNull())
 
-    # At most KNOWN_SUFFIXES rows, so they may be broadcast; other endings count as unseen.
-    suffixes = labelled.groupBy("suffix").agg(
-        ((F.sum("blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"),
-        F.log1p(F.count(F.lit(1))).alias("suffix_seen"),
-    ).orderBy(F.desc("suffix_seen"), "suffix").limit(KNOWN_SUFFIXES)
+    suffixes = work.save(suffix_figures(labelled))
 
     def assembled(some: DataFrame) -> DataFrame:
         return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-            some.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
+            some.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
         )
 
     full = assembled(urls)

@@ -19,7 +19,7 @@ from bazaarflow.llm.queries import URL_RULES, rank_file
 from bazaarflow.llm.secret_spans import SpanFinder, find_secrets, find_spans, fit_field
 from bazaarflow.llm.source_mix import keep_mixed, mix_sources
 from bazaarflow.llm.toxicity import grade_toxicity
-from bazaarflow.llm.url_filter import judge_urls
+from bazaarflow.llm.url_filter import judge_urls, suffix_figures
 from bazaarflow.sinks.handover import Handover
 
 DOCS = "doc_id bigint, text string, source string, digest string, node bigint"
@@ -210,6 +210,11 @@ def test_url_copies_take_one_place_in_the_sample(spark, monkeypatch):
     assert judge_urls(pages, URL_RULES).where("rule is null").first().block_chance > 0
 
 
+def test_every_url_ending_has_figures(spark):
+    labelled = spark.range(1_200).selectExpr("concat('e', id) as suffix", "1.0D as blocked")
+    assert suffix_figures(labelled).count() == 1_200
+
+
 def test_main_text_leaves_the_frame_out(spark):
     page = ("<title>t</title><nav><a href=/>Home</a></nav><header>Site</header><div class='cookie notice'>We use cookies</div>"
             "<article><h1>Head &amp; line</h1><p>First,\n long <b>text</b>, with commas.<p>Second<br>one.<script>x('</p>')</script>"
