@@ -6,7 +6,7 @@ tokens. It rests on one property of BPE: a token sequence is the encoding of
 its bytes exactly if every two neighbours are, taken alone, the encoding of
 theirs. So reading keeps, for every place where an unfinished token could have
 begun, the tokens before it that are still open; what all of them share is
-written at once. These sets of places are the states. They are built when first
+written every ``SETTLED`` bytes. These sets of places are the states. They are built when first
 reached, as are the transitions between them (the full automaton would be far
 too large), and the lookahead is bounded by the longest token.
 """
@@ -32,6 +32,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KEPT_MOVES = 1_000_000
 KEPT_WORDS = 1_000_000
 
+# Bytes read before the tokens shared by all open places are written.
+SETTLED = 4096
+
 # Tokens that are decoded at a time.
 RUN = 4096
 
@@ -127,12 +130,25 @@ class BpeTransducer:
             return [whole]
         if self._moves > KEPT_MOVES:
             self._forget()
-        state, ends = self._start, []
-        for byte in piece:
-            state, token = state[byte]
-            ends.append(token)
-        # Each place knows the one token that ends there, so the way back is unique.
-        out, at, length_of = [], len(piece), self.length_of
+        state, ends, out = self._start, [], []
+        for first in range(0, len(piece), SETTLED):
+            for byte in piece[first : first + SETTLED]:
+                state, token = state[byte]
+                ends.append(token)
+            if first + SETTLED < len(piece):
+                places = {len(ends) - len(begun) for begun, _ in state.places}
+                while len(places) > 1:
+                    last = max(places)
+                    places.remove(last)
+                    places.add(last - self.length_of[ends[last - 1]])
+                shared = places.pop()
+                out += self._back(ends, shared)
+                del ends[:shared]
+        return out + self._back(ends, len(ends))
+
+    def _back(self, ends: list[int], at: int) -> list[int]:
+        """Tokens up to a place. Each place knows the one token that ends there, so the way back is unique."""
+        out, length_of = [], self.length_of
         while at:
             token = ends[at - 1]
             out.append(token)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from bazaarflow.llm.byte_bpe import encode_documents, token_digests
+from bazaarflow.llm.byte_bpe import BpeTransducer, encode_documents, token_digests
 from bazaarflow.llm.exact_dedup import drop_copies, exact_groups
 from bazaarflow.llm.jaccard_join import _links, drop_near_copies, near_groups, part_keys
 from bazaarflow.llm.main_text import extract_pages, main_text
@@ -129,6 +130,18 @@ def test_tokens_equal_tiktoken_and_decode(spark):
     assert first.token_ids == known.encode_ordinary("one two")
 
 
+def test_long_piece_is_encoded_in_little_memory():
+    tokens = [bytes((k,)) for k in range(256)] + [b"ab", b"abab", b"abababab", b"ba", b"bab"]
+    coder = BpeTransducer({token: rank for rank, token in enumerate(tokens)})
+    mixed = bytes(random.Random(2).choices(b"aab", k=9_000))
+    assert coder.encode(mixed) == coder.merge(mixed)
+    tracemalloc.start()
+    assert len(coder.encode(b"ab" * 400_000)) == 100_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000
+
+
 def test_mix_comes_near_its_targets(spark):
     draw = random.Random(5)
     docs = documents(spark, [None, "", *(prose(draw, draw.randint(1, 30)) for _ in range(900))], ("b", None, "a", "c"))
