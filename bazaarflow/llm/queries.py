@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .byte_bpe import token_digests
 from .exact_dedup import exact_groups
+from .fill_middle import arrangement_digests, fill_in_middle
 from .jaccard_join import near_groups
 from .main_text import extract_pages
 from .quality_model import score_quality
 from .quality_rules import judge_quality
 from .secret_spans import find_secrets
+from .source_divergence import audit_sources
 from .source_mix import mix_sources
 from .toxicity import grade_toxicity
 from .url_filter import judge_urls
+from .word_bpe import word_token_digests
 
 #: Host and path rules for page URLs; the longest that fits decides.
 URL_RULES = [
@@ -36,6 +39,12 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def word_vocabulary(folder: str | None = None) -> str:
+    """The vocabulary of lower-case words with word ends in ``folder`` (default:
+    the folder that ``TOKENIZER_DIR`` names)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -88,3 +97,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return extract_pages(_table(spark, folder, "pages"))
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts and form of every document's fill-in-middle example, with hashes of
+    the example and of the text restored from it."""
+    return arrangement_digests(fill_in_middle(_table(spark, folder, "documents")))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of every two sources of a language, and each source's own terms."""
+    return audit_sources(_table(spark, folder, "documents"))
+
+
+def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Word tokens of every document, and the text decoded from them, as hashes."""
+    return word_token_digests(_table(spark, folder, "documents"), word_vocabulary())
