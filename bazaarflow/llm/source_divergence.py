@@ -37,7 +37,7 @@ HELD_TERMS = 500_000
 HELD_BYTES = 128_000_000
 
 # Rows (term and source) that one task compares.
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 100_000
 
 # Cells of (terms x sources) compared at a time.
 CELLS = 2_000_000
@@ -158,17 +158,17 @@ def audit_sources(
         .withColumn("digest", digest(F.col("term")))
     )
 
-    # Digests that may belong to a kept term, with their spellings.
-    frequent = (
+    # Only digests that enough documents of a language hold can belong to a kept
+    # term. Most terms are rare, so little is left to shuffle after this.
+    frequent = work.save(
         counted.groupBy("lang", "digest")
         .agg(F.sum("documents").alias("documents"))
         .where(F.col("documents") >= min_documents)
-        .select("digest")
-        .distinct()
+        .select("lang", "digest")
     )
+    counted = counted.join(frequent, ["lang", "digest"], "left_semi")
     spelled = work.save(
-        counted.join(frequent, "digest", "left_semi")
-        .groupBy("digest")
+        counted.groupBy("digest")
         .agg(F.min("term").alias("term"), F.max("term").alias("last"))
     )
     shared = work.save(

@@ -5,35 +5,35 @@ bytes occur side by side in no token at all, no merge crosses them, and a word
 may be cut there before anything is merged: its fragments are encoded one by
 one and their tokens put together. This keeps long unbroken runs short.
 
-The vocabulary file also says how texts are normalised and split into words;
-the ``tokenizers`` library does these two steps. Both leave the words on each
-side of white space alone, so texts are cut there first and each word is
-encoded once.
+The vocabulary file also says how texts are normalised and split into words.
+Both leave the words on each side of white space alone, so texts are cut there
+first and each word is encoded once. The ``tokenizers`` library normalises,
+splits and merges single fragments; it is never given a whole text.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import re
 from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import regex
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from .byte_bpe import pack_ids, unpack_ids
 from .words import per_text, utf8
 
-# Words that a Python worker keeps, up to this length; the store begins again when full.
-KEPT_WORDS = 300_000
+# Runs and words that a Python worker keeps, up to this length; each store begins again when full.
+KEPT = 500_000
 KEPT_LENGTH = 48
 
-# Fragments up to this length are merged in a plain list.
-SHORT = 64
+_PRINTABLE = re.compile("[!-~]+").fullmatch
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,10 @@ class WordVocabulary:
     """Content of a vocabulary file, in the form that is sent to executors."""
 
     ids: dict[str, int]
-    merges: dict[tuple[str, str], int]
+    merges: list[tuple[str, str]]
     word_end: str
     marks: dict[str, int]
+    split: str
     steps: str
 
     @classmethod
@@ -51,12 +52,27 @@ class WordVocabulary:
         with open(path, encoding="utf-8") as file:
             whole = json.load(file)
         model = whole["model"]
-        pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
-        merges = {pair: rank for rank, pair in enumerate(pairs)}
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        split = next(s["pattern"]["Regex"] for s in whole["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
         marks = {token["content"]: token["id"] for token in whole["added_tokens"]}
         ids = model["vocab"]
         whole |= {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
-        return cls(ids, merges, model["end_of_word_suffix"], marks, json.dumps(whole))
+        return cls(ids, merges, model["end_of_word_suffix"], marks, split, json.dumps(whole))
+
+
+class _Kept(dict):
+    """Packed ids by run or word, kept for short ones."""
+
+    def __init__(self, find: Callable[..., bytes]) -> None:
+        self.find = find
+
+    def __missing__(self, key: bytes | str) -> bytes:
+        found = self.find(key)
+        if len(key) <= KEPT_LENGTH:
+            if len(self) >= KEPT:
+                self.clear()
+            self[key] = found
+        return found
 
 
 class FragmentEncoder:
@@ -66,12 +82,16 @@ class FragmentEncoder:
         self.vocabulary = vocabulary
         steps = Tokenizer.from_str(vocabulary.steps)
         self._normal, self._words = steps.normalizer.normalize_str, steps.pre_tokenizer.pre_tokenize_str
+        self._split = regex.compile(vocabulary.split).findall
+        self._merge = BPE(vocabulary.ids, vocabulary.merges).tokenize
+        self._merge_last = BPE(vocabulary.ids, vocabulary.merges, end_of_word_suffix=vocabulary.word_end).tokenize
         end = vocabulary.word_end
         bare = {token.removesuffix(end) for token in vocabulary.ids}
         self.joined = {pair for token in bare for pair in zip(token, token[1:])}
         self.text_of = {i: token.encode() for token, i in (vocabulary.ids | vocabulary.marks).items()}
         self._marks = re.compile("(" + "|".join(map(re.escape, vocabulary.marks)) + ")") if vocabulary.marks else None
-        self._kept: dict[bytes, bytes] = {}
+        self._runs = _Kept(lambda run: self.encode_run(run.decode("utf-8", "replace")))
+        self._known = _Kept(lambda word: pack_ids(self.encode_word(word)))
 
     def fragments(self, word: str) -> list[str]:
         """``word`` (bytes written as characters) cut at all pairs that no token holds."""
@@ -81,76 +101,30 @@ class FragmentEncoder:
         cuts = [k for k, pair in enumerate(pairs, 1) if pair not in self.joined]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def merge(self, parts: list[str]) -> list[str]:
-        """Join the pair that was learned first, leftmost first, until none is left."""
-        if len(parts) > SHORT:
-            return self._merge_long(parts)
-        rank_of, never = self.vocabulary.merges.get, len(self.vocabulary.merges)
-        ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks:
-            lowest = min(ranks)
-            if lowest == never:
-                break
-            k = ranks.index(lowest)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-            del ranks[k]
-            if k:
-                ranks[k - 1] = rank_of((parts[k - 1], parts[k]), never)
-            if k < len(ranks):
-                ranks[k] = rank_of((parts[k], parts[k + 1]), never)
-        return parts
-
-    def _merge_long(self, parts: list[str]) -> list[str]:
-        """The same with a heap of pairs, whose time doesn't grow with the square of the length."""
-        rank_of, last = self.vocabulary.merges.get, len(parts)
-        after, before = list(range(1, last + 1)), list(range(-1, last - 1))
-        waiting = [(r, k) for k in range(last - 1) if (r := rank_of((parts[k], parts[k + 1]))) is not None]
-        heapq.heapify(waiting)
-        while waiting:
-            rank, k = heapq.heappop(waiting)
-            right = after[k]
-            if not parts[k] or right == last or rank_of((parts[k], parts[right])) != rank:
-                continue  # one of the two has been merged since
-            parts[k] += parts[right]
-            parts[right] = ""
-            after[k] = right = after[right]
-            if right < last:
-                before[right] = k
-            for left in (before[k], k):
-                if left >= 0 and after[left] < last:
-                    found = rank_of((parts[left], parts[after[left]]))
-                    if found is not None:
-                        heapq.heappush(waiting, (found, left))
-        return [part for part in parts if part]
-
     def encode_word(self, word: str) -> list[int]:
-        *inner, final = self.fragments(word)
-        parts = [part for fragment in inner for part in self.merge(list(fragment))]
-        parts += self.merge([*final[:-1], final[-1] + self.vocabulary.word_end])
-        return [self.vocabulary.ids[part] for part in parts]
-
-    def encode_run(self, text: str) -> Iterable[int]:
-        """Tokens of a text without white space. Marks in it are tokens of their own."""
+        *inner, last = self.fragments(word)
+        ids = [token.id for fragment in inner for token in self._merge(fragment)]
+        return ids + [token.id for token in self._merge_last(last)]
+
+    def words(self, text: str) -> list[str]:
+        """Words of a text without white space, their bytes written as characters."""
+        if _PRINTABLE(text):  # these bytes are written as themselves
+            return self._split(text.lower())
+        return [word for word, _ in self._words(self._normal(text))]
+
+    def encode_run(self, text: str) -> bytes:
+        """Packed tokens of a text without white space. Marks in it are tokens of their own."""
+        packed = []
         for k, part in enumerate(self._marks.split(text) if self._marks else [text]):
             if k % 2:
-                yield self.vocabulary.marks[part]
+                packed.append(pack_ids([self.vocabulary.marks[part]]))
             elif part:
-                for word, _ in self._words(self._normal(part)):
-                    yield from self.encode_word(word)
+                packed += map(self._known.__getitem__, self.words(part))
+        return b"".join(packed)
 
     def packed(self, text: bytes) -> bytes:
         """Ids of a whole text in UTF-8, as little-endian unsigned 32-bit integers."""
-        kept, out = self._kept, []
-        for run in text.split():
-            found = kept.get(run)
-            if found is None:
-                found = pack_ids(self.encode_run(run.decode("utf-8", "replace")))
-                if len(run) <= KEPT_LENGTH:
-                    if len(kept) >= KEPT_WORDS:
-                        kept.clear()
-                    kept[run] = found
-            out.append(found)
-        return b"".join(out)
+        return b"".join(map(self._runs.__getitem__, text.split()))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The tokens as the vocabulary writes them, with spaces between, in UTF-8."""
