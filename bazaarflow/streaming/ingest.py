@@ -1,45 +1,34 @@
 """Continuous raw loads: landing CSV files become raw rows as they arrive.
 
-A file stream source remembers in its checkpoint which files it has
-committed, and the Parquet file sink records committed batches in its own
-log, so a stopped stream resumes without reloading or skipping a file and a
-replayed batch is never written twice.
+The stream carries file names only. Each batch is read by the headers of its
+own files, as in the batch load, so a file with columns in another order or
+with new columns finds its place, the latter by widening the table. The
+stream's checkpoint remembers which files it has seen, and the table's ledger
+keeps a batch that is replayed after a stop from loading a file twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.headers import clean_header_names
-from ..functions.text import clean_text
+from ..plans.bronze import load_new_files
 from ..sinks.lakehouse import Lakehouse, create_layer, register_table
-from ..sources.landing import QUOTED_MULTILINE, SOURCE_FILE, header_of
+from ..sources.landing import literal_path
 
+# What Spark reports of a file; the stream never reads the content.
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def landing_stream(spark: SparkSession, folder: str, header: list[str], files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw rows from ``*.csv`` files in ``folder``.
 
-    The header (known from the first file) fixes the stream's columns; a later
-    file with another header stops the stream instead of filling wrong columns. Values
-    lose surrounding white space and empty values become null, as in the
-    batch load, and each row records its source file.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    names = clean_header_names(header)
-    rows = (
-        spark.readStream.options(**QUOTED_MULTILINE)
+def landing_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """``(path, file)`` of each ``*.csv`` file in ``folder``, as it arrives."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", "*.csv")
-        .option("enforceSchema", "false")
-        .schema(schema)
-        .csv(folder)
-    )
-    return rows.select(
-        *[clean_text(F.col(f"`{raw}`")).alias(new) for raw, new in zip(header, names)],
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        .load(literal_path(folder))
+        .selectExpr("path", "_metadata.file_path AS file")
     )
 
 
@@ -49,31 +38,29 @@ def start_landing_stream(
     table: str,
     folder: str,
     checkpoint: str,
-    header: list[str] | None = None,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Append every landing file of ``folder`` to ``<bronze>.<table>``.
 
     ``available_now`` processes the files present and stops; otherwise the
-    stream keeps polling the folder. Progress lives in ``checkpoint``.
+    stream keeps polling the folder. Progress lives in ``checkpoint``. The
+    stream must be the only writer of its table.
     """
-    if header is None:
-        first = sorted(r.path for r in spark.read.format("binaryFile").load(f"{folder}/*.csv").select("path").collect())
-        header = header_of(spark, first[0])
     create_layer(spark, lh, lh.bronze)
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_new_files(batch.sparkSession, lh, table, batch)
+
     writer = (
-        landing_stream(spark, folder, header)
-        .writeStream.format(lh.data_format)
-        .option("path", lh.path(lh.bronze, table))
+        landing_file_stream(spark, folder, files_per_batch)
+        .writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def raw_stream_table(spark: SparkSession, lh: Lakehouse, table: str) -> DataFrame | None:
-    """The raw table a landing stream writes, read through its commit log."""
-    if not register_table(spark, lh, lh.bronze, table):
-        return None
-    return spark.read.format(lh.data_format).load(lh.path(lh.bronze, table))
+    """The raw table a landing stream fills; None before its first file."""
+    return spark.table(lh.name(lh.bronze, table)) if register_table(spark, lh, lh.bronze, table) else None

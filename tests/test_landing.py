@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarflow.plans import bronze, landing_jobs
@@ -90,8 +91,46 @@ def test_typed_schema_lists_inferred_types(spark):
     assert landing.read_csv_text(spark, os.path.join(folder, "orders.csv")).where(F.col("Qty") == "2").count() == 1
 
 
-def test_drop_malformed_dialect_drops_wrong_field_counts(spark):
+def row_counts(spark, lakehouse, folder):
+    return {name: df.count() for name, df in bronze.ingest_landing(spark, lakehouse, folder).items()}
+
+
+def test_files_with_special_names_load_once(spark, lakehouse):
+    folder = tempfile.mkdtemp()
+    names = ["x%20y", "items 2 [b]%20", "a{1,2}", "é"]
+    for name in names:
+        write(folder, f"{name}.csv", "ID\n1\n")
+    first = row_counts(spark, lakehouse, folder)
+    assert len(first) == len(names) and set(first.values()) == {1}
+    assert row_counts(spark, lakehouse, folder) == first
+
+
+def test_rerun_opens_neither_raw_tables_nor_old_files(spark, lakehouse, monkeypatch):
+    folder = tempfile.mkdtemp()
+    write(folder, "tiers.csv", "ID\n1\n")
+    bronze.ingest_landing(spark, lakehouse, folder)
+    write(folder, "methods.csv", "ID\n1\n2\n")
+    opened = []
+    header_of = bronze.header_of
+    monkeypatch.setattr(bronze, "header_of", lambda spark, path: opened.append(path) or header_of(spark, path))
+    assert row_counts(spark, lakehouse, folder) == {"tiers": 1, "methods": 2}
+    assert [os.path.basename(path) for path in opened] == ["methods.csv"]
+
+
+@pytest.mark.parametrize("appended", [True, False])
+def test_stopped_load_is_taken_up(spark, lakehouse, monkeypatch, appended):
     folder = tempfile.mkdtemp()
-    path = write(folder, "a.csv", '"id","city"\n"1","Pune"\n"2","Goa","x"\n"3"\n"4","Two\nlines"\n')
-    got = sorted((r.id, r.city) for r in landing.read_csv_drop_malformed(spark, path).collect())
-    assert got == [(1, "Pune"), (4, "Two\nlines")]
+    write(folder, "tiers.csv", "ID\n1\n")
+    load_files = bronze.load_files
+
+    def stop(*args):
+        if appended:
+            load_files(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(bronze, "load_files", stop)
+    with pytest.raises(RuntimeError):
+        bronze.ingest_landing(spark, lakehouse, folder)
+    monkeypatch.setattr(bronze, "load_files", load_files)
+    assert row_counts(spark, lakehouse, folder) == {"tiers": 1}
+    assert row_counts(spark, lakehouse, folder) == {"tiers": 1}

@@ -82,8 +82,8 @@ def test_landing_stream_resumes_without_reloading(spark, lakehouse):
         f.write('Tier ID,Name\nT1," Std "\n')
     ingest.start_landing_stream(spark, lakehouse, "tiers", folder, checkpoint).awaitTermination()
     with open(os.path.join(folder, "t-01.csv"), "w") as f:
-        f.write('Tier ID,Name\nT2,"Two\nlines"\n')
+        f.write('Days,Name,Tier ID\n3,"Two\nlines",T2\n')
     ingest.start_landing_stream(spark, lakehouse, "tiers", folder, checkpoint).awaitTermination()
     ingest.start_landing_stream(spark, lakehouse, "tiers", folder, checkpoint).awaitTermination()
-    rows = sorted(tuple(r) for r in ingest.raw_stream_table(spark, lakehouse, "tiers").select("Tier_ID", "Name").collect())
-    assert rows == [("T1", "Std"), ("T2", "Two\nlines")]
+    rows = sorted(tuple(r) for r in ingest.raw_stream_table(spark, lakehouse, "tiers").select("Tier_ID", "Name", "Days").collect())
+    assert rows == [("T1", "Std", None), ("T2", "Two\nlines", "3")]
