@@ -42,9 +42,10 @@ def join_sales(
     payments: DataFrame,
     addresses: DataFrame,
     hot_rows: int = HOT_KEY_ROWS,
+    order_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Inner equi-joins of the six typed tables, projected to fact columns
-    (without the surrogate key).
+    (without the surrogate key), followed by ``order_columns`` of the order.
 
     Join order is chosen so the multiplied result is never shuffled again:
 
@@ -60,6 +61,7 @@ def join_sales(
     pruned to the columns the fact needs before any shuffle.
     """
     it = items.select(
+        F.col("OrderItemID").alias("i_item"),  # tells equal items apart when they are spread
         F.col("OrderID").alias("i_order"),
         F.col("ProductID").alias("i_product"),
         F.col("Quantity").alias("Quantity_purchased"),
@@ -74,7 +76,7 @@ def join_sales(
     cu = customers.select(F.col("CustomerID").alias("Customer_ID"))
     ad = addresses.select(F.col("CustomerID").alias("a_customer"), F.col("AddressID").alias("Address_ID"))
     cust_addr = cu.join(ad, F.col("Customer_ID") == F.col("a_customer"), "inner").drop("a_customer")
-    od = orders.select(F.col("OrderID").alias("Order_ID"), F.col("CustomerID").alias("o_customer"))
+    od = orders.select(F.col("OrderID").alias("Order_ID"), F.col("CustomerID").alias("o_customer"), *order_columns)
     placed = salted_join(od, cust_addr, "o_customer", "Customer_ID", min_rows=hot_rows).drop("o_customer")
 
     pay = payments.select(F.col("OrderID").alias("p_order"), F.col("PaymentID").alias("Payment_ID"))
@@ -102,6 +104,7 @@ def join_sales(
         "Quantity_purchased",
         "Actual_price",
         "Discounted_price",
+        *order_columns,
     )
 
 

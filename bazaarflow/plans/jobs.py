@@ -65,6 +65,12 @@ def fact_sales(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None
     return gold.write_fact_sales(spark, _lakehouse(spark, lh), typed)
 
 
+def fact_sales_partitioned(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """The sales fact stored apart by order month."""
+    typed = silver.accepted_from_exports(spark, source_dir, FACT_INPUTS)
+    return gold.write_monthly_fact(spark, _lakehouse(spark, lh), typed)
+
+
 def customer_dimension(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
     typed = silver.accepted_from_exports(spark, source_dir, ("customers",))
     return gold.write_customer_dimension(spark, _lakehouse(spark, lh), typed["customers"])

@@ -77,13 +77,17 @@ def register_table(spark: SparkSession, lh: Lakehouse, layer: str, table: str) -
     except AnalysisException:
         return False
     create_layer(spark, lh, layer)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {lh.name(layer, table)} "
-        f"USING {lh.data_format} LOCATION '{path}'"
-    )
+    _attach(spark, lh, lh.name(layer, table), path)
     return True
 
 
+def _attach(spark: SparkSession, lh: Lakehouse, name: str, path: str) -> None:
+    """Name the files under ``path`` as a table, with its partitions if it has any."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {lh.data_format} LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
 def latest_version(spark: SparkSession, path: str) -> str:
     """The newest complete version folder under ``path``, or ``path`` itself
     where none is (tables that a stream appends to have no versions)."""
@@ -100,15 +104,35 @@ def latest_version(spark: SparkSession, path: str) -> str:
 
 
 def replace_table(
-    spark: SparkSession, lh: Lakehouse, layer: str, table: str, df: DataFrame
+    spark: SparkSession, lh: Lakehouse, layer: str, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()
 ) -> DataFrame:
     """Create the table or replace all its rows; returns a scan of the version
-    written, which later replacements don't touch."""
+    written, which later replacements don't touch. Rows are stored apart by
+    the values of the columns ``partition_by``."""
     create_layer(spark, lh, layer)
     name, version = lh.name(layer, table), f"{lh.path(layer, table)}/{VERSION}{time.time_ns():020d}"
-    df.write.format(lh.data_format).save(version)
+    df.write.format(lh.data_format).partitionBy(*partition_by).save(version)
     spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
-    spark.sql(f"CREATE TABLE {name} USING {lh.data_format} LOCATION '{version}'")
+    _attach(spark, lh, name, version)
+    return spark.table(name)
+
+
+def write_part(
+    spark: SparkSession, lh: Lakehouse, layer: str, table: str, df: DataFrame, column: str, number: int
+) -> DataFrame:
+    """Replace the rows of ``table`` whose integer ``column`` is ``number``,
+    and no others, by ``df``; returns the whole table. A write that is
+    repeated after a stop leaves the same rows."""
+    create_layer(spark, lh, layer)
+    name = lh.name(layer, table)
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    if not register_table(spark, lh, layer, table):
+        types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(
+            f"CREATE TABLE {name} ({types}, `{column}` int) USING {lh.data_format} "
+            f"PARTITIONED BY (`{column}`) LOCATION '{lh.path(layer, table)}'"
+        )
+    spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{column}` = {number}) SELECT {columns} FROM {{rows}}", rows=df)
     return spark.table(name)
 
 

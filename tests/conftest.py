@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
 import duckdb
 import pytest
@@ -43,7 +45,7 @@ def spark(scratch):
 @pytest.fixture()
 def lakehouse(scratch, request) -> Lakehouse:
     """A fresh set of layers per test, so tests never see each other's tables."""
-    tag = request.node.name.replace("[", "_").replace("]", "").replace("-", "_").replace(".", "_")[:40]
+    tag = re.sub(r"\W", "_", request.node.name)[:32] + uuid.uuid4().hex[:8]
     root = tempfile.mkdtemp(prefix="lake-", dir=scratch)
     return Lakehouse(
         root=root,
