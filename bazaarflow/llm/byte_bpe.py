@@ -29,8 +29,8 @@ from .words import per_text, utf8
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Transitions and encoded words that a Python worker keeps; each store starts again beyond it.
-KEPT_MOVES = 1_000_000
-KEPT_WORDS = 1_000_000
+KEPT_MOVES = 400_000
+KEPT_WORDS = 150_000
 
 # Bytes read before the tokens shared by all open places are written.
 SETTLED = 4096

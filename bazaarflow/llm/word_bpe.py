@@ -30,7 +30,7 @@ from .byte_bpe import pack_ids, unpack_ids
 from .words import per_text, utf8
 
 # Runs and words that a Python worker keeps, up to this length; each store begins again when full.
-KEPT = 500_000
+KEPT = 250_000
 KEPT_LENGTH = 48
 
 _PRINTABLE = re.compile("[!-~]+").fullmatch
