@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sinks.handover import Handover
 from .text_stats import with_counts
+from .sampling import lowest_hashes
 
 # Labelled documents the tables are fitted on.
 FITTED_DOCUMENTS = 40_000
@@ -154,10 +155,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, cutoff: float = 0.7) -> Da
     work = Handover(docs.sparkSession, "quality-model")
     features = work.save(quality_features(docs).withColumn("held_out", held_out))
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = (
-        features.where(~F.col("held_out")).join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id")).limit(FITTED_DOCUMENTS).select(*FEATURES, "quality").toPandas()
-    )
+    learned = features.where(~F.col("held_out")).join(known, "doc_id")
+    sample = lowest_hashes(learned, FITTED_DOCUMENTS, "doc_id").select(*FEATURES, "quality").toPandas()
     model = fit_additive(sample[list(FEATURES)].to_numpy(float), sample["quality"].to_numpy(float))
 
     @F.pandas_udf("double")

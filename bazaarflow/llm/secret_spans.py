@@ -31,6 +31,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import lowest_hashes
 from .words import per_text, utf8
 
 #: Kind, pattern and the fewest characters of its last group (or of the whole match).
@@ -42,8 +43,8 @@ PATTERNS = (
 )
 KINDS = [kind for kind, _, _ in PATTERNS] + ["model"]
 
-# Texts the field is fitted on: with a find of the patterns, and without one.
-FITTED_TEXTS = (2_000, 2_000)
+# Texts the field is fitted on: so many that look like holding a secret, and so many others.
+FITTED_TEXTS = 2_000
 
 # Words whose features a task keeps, and their characters; the store starts again beyond it.
 KEPT_WORDS = 200_000
@@ -383,12 +384,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     looks_secret = F.col("text").rlike("|".join([
         r"(?i)(?:password|passwd|secret|token|api_?key)[\"']? *[:=]", "AKIA[A-Z0-9]{16}", "(?-i)[0-9a-f]{24}"]))
-    ordered = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"))
-    picked = [
-        ordered.where(looks_secret if found else ~looks_secret).select("text").limit(most)
-        for found, most in zip((True, False), FITTED_TEXTS)
-    ]
-    field = fit_field([r.text for part in picked for r in part.collect()])
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    picked = lowest_hashes(texts, FITTED_TEXTS, "doc_id", group=looks_secret)
+    field = fit_field([r.text for r in picked.select("text").collect()])
 
     def start() -> Callable[[bytes], tuple]:
         finder = SpanFinder(field)

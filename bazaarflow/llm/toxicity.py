@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import lowest_hashes
 from .words import per_text, utf8
 
 # Labelled documents the model is fitted on, and words that get a weight.
@@ -137,7 +138,7 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(FITTED_DOCUMENTS)
+    chosen = lowest_hashes(known, FITTED_DOCUMENTS, "doc_id")
     sample = docs.select("doc_id", utf8("text").alias("body")).join(chosen, "doc_id").select("body", "toxic").toPandas()
     model = fit_ordinal([bytes(t) for t in sample["body"]], sample["toxic"].to_numpy(int))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sinks.handover import Handover
+from .sampling import lowest_hashes
 
 # Different labelled URLs the trees are fitted on.
 FITTED_URLS = 20_000
@@ -41,7 +42,7 @@ def matching_rule(rules: list[tuple[str, str]]) -> Column:
     for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
         host, slash, path = rule.partition("/")
         on_host = (F.col("host") == host) | F.col("host").endswith("." + host)
-        fits = on_host & F.col("path").startswith(slash + path) if path else on_host
+        fits = on_host & F.col("path").startswith(slash + path)
         chosen = F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(chosen)
     return chosen
 
@@ -107,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     full = assembled(urls)
     decided = F.col("found.verdict")
     # Copies of a URL take one place in the sample.
-    chosen = labelled.select("url", "blocked").distinct().orderBy(F.xxhash64("url"), "url").limit(FITTED_URLS)
+    chosen = lowest_hashes(labelled.select("url", "blocked").distinct(), FITTED_URLS, "url")
     sample = work.save(assembled(lexical_features(with_host_and_path(chosen))).select("features", "blocked"))
     if sample.select("blocked").distinct().count() < 2:
         judged = full.withColumn("block_chance", F.lit(0.0))

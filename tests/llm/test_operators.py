@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import tracemalloc
 from collections import Counter
 
@@ -211,7 +212,7 @@ def test_urls_follow_rules_then_trees(spark):
             "ftp://b.com?q=://net/fr/", "no scheme", None, "http://examplecom/en/", "http://com"]
     got = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), URL_RULES).collect()}
     assert [got[k].rule for k in range(len(urls))] == [
-        "example.com/en/", "www.example.com/en/", "net/es/", None, "com/", None, None, None, "com/"]
+        "example.com/en/", "www.example.com/en/", "net/es/", None, None, None, None, None, None]
     assert (got[0].host, got[0].path, got[5].host, got[4].path) == ("a.example.com", "/en/1", "", "")
     assert all(r.verdict in ("allow", "block") for r in got.values())
 
@@ -237,6 +238,29 @@ def test_main_text_leaves_the_frame_out(spark):
     assert [(r.page_id, r.n_chars) for r in rows.collect()] == [(1, 0), (2, len(main_text(page)))]
 
 
+PROSE = "<p>One sentence, with commas, in a paragraph of some length.</p>" * 3
+
+
+@pytest.mark.parametrize("before,after", [
+    ("<div class='layout has-sidebar'><div>", "</div><div class=sidebar>Side</div></div>"),
+    ("<article><section class=related-work>", "</section></article>"),
+    ("<form action=/><div id=content>", "<input name=q><button>Send</button></div></form><footer>end</footer>"),
+    ("<div><p class=\"a\"\">", "</div>"), ("<div><p title=Tom's>", "</div>"),
+    ("<div class=menu><div class=text>", "</div></div><div class='ad'>Buy, buy, buy</div>"),
+])
+def test_main_text_keeps_articles_in_common_frames(before, after):
+    assert main_text(before + PROSE + after) == "\n".join(["One sentence, with commas, in a paragraph of some length."] * 3)
+
+
+def test_main_text_keeps_headlines_and_takes_deep_pages():
+    page = "<article><header class=entry-header><h1>Headline</h1></header>" + PROSE + "<div class=comments>Nice, very.</div></article>"
+    assert main_text(page).split("\n")[0] == "Headline" and "Nice" not in main_text(page)
+    for name in ("div", "blockquote", "b"):
+        begin = time.perf_counter()
+        assert main_text(f"<{name}>x" * 64_000).count("x") == 64_000
+        assert time.perf_counter() - begin < 10
+
+
 def test_odd_and_empty_tables(spark, labels):
     for docs in (documents(spark, ODD), spark.createDataFrame([], DOCS)):
         count = docs.count()
