@@ -212,8 +212,14 @@ def _tile_links(percent: int) -> Callable[[pa.Table], pa.Table]:
 def _regions(sketch: DataFrame, work: Handover) -> DataFrame:
     """``(pivot, node)``: the texts that share a block with each pivot."""
     parts = sketch.select("node", F.explode("parts").alias("part"))
+    # Most parts belong to one text. A short hash is enough to rule them out, so
+    # only the rest are shuffled with their texts.
+    short = F.hash("part")
+    repeated = work.save(parts.groupBy(short.alias("short")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short"))
+    few = repeated.count() <= BROADCAST_PARTS
+    likely = parts.withColumn("short", short).join(F.broadcast(repeated) if few else repeated, "short", "left_semi")
     shared = work.save(
-        parts.groupBy("part").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        likely.groupBy("part").agg(F.min("node").alias("low"), F.max("node").alias("high"))
         .where("low < high").select("part")
     )
     small = shared.count() <= BROADCAST_PARTS
@@ -275,11 +281,13 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     each other. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    work = Handover(spark, "jaccard-join")
+    work, first_pass = Handover(spark, "jaccard-join"), Handover(spark, "jaccard-sketch")
     sketched = per_text(_sketch(words, percent), "n_shingles bigint, node bigint, parts array<bigint>")
-    sketch = work.save(docs.select("doc_id", sketched(utf8("text")).alias("s")).select("doc_id", "s.*"))
+    sketch = first_pass.save(docs.select("doc_id", sketched(utf8("text")).alias("s")).select("doc_id", "s.*"))
 
     regions = work.save(_regions(sketch, work))
+    sketch = first_pass.save(sketch.drop("parts"))  # the keys take as much room as the texts
+    first_pass.drop_all_but_last()
     wanted = regions.select("node").union(regions.select("pivot")).distinct()
     chosen = sketch.where("doc_id is not null").join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     shingled = per_text(_sets(words), "shingles array<bigint>")
