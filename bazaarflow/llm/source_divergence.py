@@ -36,6 +36,9 @@ SCALE = 1_000_000_000
 HELD_TERMS = 500_000
 HELD_BYTES = 128_000_000
 
+# Digests of frequent terms are broadcast up to this many, else joined by shuffle.
+BROADCAST_DIGESTS = 1_000_000
+
 # Rows (term and source) that one task compares.
 BLOCK_ROWS = 100_000
 
@@ -166,7 +169,8 @@ def audit_sources(
         .where(F.col("documents") >= min_documents)
         .select("lang", "digest")
     )
-    counted = counted.join(frequent, ["lang", "digest"], "left_semi")
+    few = frequent.count() <= BROADCAST_DIGESTS
+    counted = counted.join(F.broadcast(frequent) if few else frequent, ["lang", "digest"], "left_semi")
     spelled = work.save(
         counted.groupBy("digest")
         .agg(F.min("term").alias("term"), F.max("term").alias("last"))
