@@ -178,9 +178,10 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
     """Null counts and summary statistics of every column in one pass.
 
     One row per column: ``table_name, column_name, null_count, row_count``
-    (as :func:`null_counts`) and ``profiled, count, mean, stddev, min_text,
+    (as :func:`null_counts`) and ``profiled, count, numbers, mean, stddev, min_text,
     max_text, min_number, max_number`` (as :func:`summary_stats`, which
-    covers the rows with ``profiled`` true).
+    covers the rows with ``profiled`` true; ``numbers`` counts the values
+    behind the mean).
     """
     aggs = [F.count(F.lit(1)).alias(_ROWS)]
     rows = []
@@ -198,6 +199,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
                 value = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
             aggs += [
                 F.count(c).alias(f"c{i}"),
+                F.count(value).alias(f"v{i}"),
                 F.avg(value).alias(f"m{i}"),
                 F.stddev_samp(value).alias(f"s{i}"),
                 F.min(c).alias(f"lo{i}"),
@@ -206,6 +208,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
             lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
             stats = [
                 F.col(f"c{i}").alias("count"),
+                F.col(f"v{i}").alias("numbers"),
                 F.col(f"m{i}").alias("mean"),
                 F.col(f"s{i}").alias("stddev"),
                 (lo if is_text else text_null).alias("min_text"),
@@ -216,6 +219,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
         else:
             stats = [
                 F.lit(None).cast("bigint").alias("count"),
+                F.lit(None).cast("bigint").alias("numbers"),
                 num_null.alias("mean"),
                 num_null.alias("stddev"),
                 text_null.alias("min_text"),

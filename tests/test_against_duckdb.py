@@ -94,6 +94,6 @@ def test_column_profile_agrees_with_separate_reports(spark):
         prof = quality.column_profile(name, df)
         nulls = prof.select("table_name", "column_name", "null_count", "row_count").collect()
         assert sorted(map(tuple, nulls)) == sorted(map(tuple, quality.null_counts({name: df}).collect()))
-        stats = prof.where("profiled").drop("null_count", "row_count", "profiled").collect()
+        stats = prof.where("profiled").drop("null_count", "row_count", "profiled", "numbers").collect()
         want = quality.summary_stats({name: df}).collect()
         assert_same_rows(stats, want, name)
