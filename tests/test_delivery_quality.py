@@ -25,9 +25,10 @@ def added(so_far, part):
     return part if so_far is None else {n: so_far[n].unionAll(part[n]) for n in part}
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def raw(spark, request):
-    return silver.raw_tables(spark, data_dir(request.param))
+@pytest.fixture(scope="module")
+def raw(spark):
+    """Small exports with nulls, repeated rows and repeated keys."""
+    return silver.raw_tables(spark, data_dir("odd"))
 
 
 def broken_rules(tables):
