@@ -193,11 +193,29 @@ def close_pairs(sets: list[np.ndarray], at: np.ndarray, percent: int) -> Iterato
         yield int(at[a]), int(at[b])
 
 
+def spanning_pairs(pairs: Iterator[tuple[int, int]], size: int) -> Iterator[tuple[int, int]]:
+    """Those of ``pairs`` of the numbers below ``size`` that connect what the
+    earlier ones left apart: fewer than ``size``, with the same groups."""
+    above = list(range(size))
+
+    def top(k: int) -> int:
+        while above[k] != k:
+            above[k] = above[above[k]]
+            k = above[k]
+        return k
+
+    for a, b in pairs:
+        high, low = top(a), top(b)
+        if high != low:
+            above[low] = high
+            yield a, b
+
+
 def _tile_links(percent: int) -> Callable[[pa.Table], pa.Table]:
     def run(tile: pa.Table) -> pa.Table:
         nodes = tile["node"].to_pylist()
         sets = [np.asarray(s, np.int64) for s in tile["shingles"].to_numpy()]
-        pairs = list(close_pairs(sets, np.arange(len(sets)), percent))
+        pairs = list(spanning_pairs(close_pairs(sets, np.arange(len(sets)), percent), len(sets)))
         return pa.table({
             "src": pa.array([nodes[a] for a, _ in pairs], pa.int64()),
             "dst": pa.array([nodes[b] for _, b in pairs], pa.int64()),

@@ -13,7 +13,9 @@ import pytest
 
 from bazaarflow.llm.byte_bpe import BpeTransducer, encode_documents, token_digests
 from bazaarflow.llm.exact_dedup import drop_copies, exact_groups
-from bazaarflow.llm.jaccard_join import _links, drop_near_copies, near_groups, part_keys
+from bazaarflow.llm.jaccard_join import (
+    _links, close_pairs, drop_near_copies, near_groups, part_keys, spanning_pairs,
+)
 from bazaarflow.llm.main_text import extract_pages, main_text
 from bazaarflow.llm.quality_model import score_quality
 from bazaarflow.llm.quality_rules import at_most_by_chance, drop_poor, judge_quality
@@ -99,6 +101,13 @@ def test_chain_at_the_threshold_holds_around_any_pivot(spark, percent, size):
         assert {frozenset(link) for link in links} == {frozenset((1, 2)), frozenset((2, 3))}
 
 
+def test_links_of_a_tile_are_a_forest():
+    square = [(0, 1), (1, 2), (2, 3), (0, 3), (0, 2), (5, 6)]
+    assert list(spanning_pairs(iter(square), 7)) == [(0, 1), (1, 2), (2, 3), (5, 6)]
+    copies = [np.arange(100) for _ in range(300)]
+    assert len(list(spanning_pairs(close_pairs(copies, np.arange(300), 80), 300))) == 299
+
+
 def test_exact_groups_and_what_stays(spark):
     texts = [*ODD, "Same", "sAME", "same", "É", "é"] + ["often"] * 40
     docs = documents(spark, texts)
