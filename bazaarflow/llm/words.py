@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 # Words whose hashes a task keeps; the cache starts again beyond it.
 CACHED_WORDS = 500_000
 
+# Texts of a batch that are Python objects at the same time.
+TEXTS_AT_ONCE = 500
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -81,11 +84,19 @@ def per_text(start: Callable[[], Callable[[bytes], tuple]], schema: str) -> Call
     target = StructType.fromDDL(schema)
     fields = [pa.field(f.name, _ARROW[f.dataType.simpleString()]) for f in target.fields]
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         one = start()
         for batch in batches:
-            columns = list(zip(*map(one, batch.to_pylist()))) or [()] * len(fields)
-            yield pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
+            done = []
+            for at in range(0, max(1, len(batch)), TEXTS_AT_ONCE):
+                columns = list(zip(*map(one, batch.slice(at, TEXTS_AT_ONCE).to_pylist()))) or [()] * len(fields)
+                done.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
+            yield pa.concat_arrays(done)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(batches)
+        # Spark keeps the worker for later tasks; what this one used would count against them.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, target).asNondeterministic()
 
