@@ -49,6 +49,33 @@ def new_rows_for_insert(existing: DataFrame | None, incoming: DataFrame, key: st
     return fresh.join(present, key, "left_anti")
 
 
+def latest_removals(removed: DataFrame | None, changes: DataFrame, key: str, number: str) -> DataFrame:
+    """``key`` and the highest ``number`` that removed it, from the removals
+    known so far and those among ``changes``."""
+    known = changes if removed is None else removed.unionByName(changes)
+    return known.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(number).alias(number))
+
+
+def apply_changes(
+    existing: DataFrame | None, changes: DataFrame, removed: DataFrame, key: str, number: str
+) -> DataFrame:
+    """One row per key: its change with the highest ``number``, whether stored
+    or new, unless the key was removed by that number or a later one.
+
+    Changes may come in any order and more than once. Rows stored without a
+    number are older than every change.
+    """
+    rows = changes.where(F.col(key).isNotNull())
+    if existing is not None:
+        rows = existing.unionByName(rows, allowMissingColumns=True)
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), F.struct(number)).alias("__bf_row"))
+    ended = removed.select(F.col(key), F.col(number).alias("__bf_removed"))
+    kept = newest.join(ended, key, "left").where(
+        F.coalesce(F.col("__bf_row")[number] > F.col("__bf_removed"), F.col("__bf_removed").isNull())
+    )
+    return kept.select(*[F.col("__bf_row")[c].alias(c) for c in rows.columns])
+
+
 def change_history(df: DataFrame, key: str, order: str = ROW_ORDER) -> DataFrame:
     """Distinct versions of each key in export order.
 

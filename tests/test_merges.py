@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from bazaarflow.operators import merge
 from bazaarflow.plans import jobs, merges
 from bazaarflow.plans.retail import CUSTOMERS, ORDERS
@@ -38,6 +40,22 @@ def test_change_history_numbers_versions(spark):
     assert got == [("a", 1, "one@x", True), ("a", 2, "two@x", False), ("b", 1, None, True)]
 
 
+# Made-up changes of four orders: c is cancelled, and d comes back after a cancellation.
+CHANGES = [
+    ("a", "placed", 1, False), ("a", "delivered", 3, False), ("b", "placed", 1, False),
+    ("c", "placed", 1, False), ("c", None, 4, True), ("c", "shipped", 2, None),
+    ("d", None, 2, True), ("d", "placed again", 3, False), (None, "no id", 1, False),
+]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 0, 2, 1)])
+def test_changes_merge_alike_in_any_order(spark, lakehouse, order):
+    for part in order:
+        batch = spark.createDataFrame(CHANGES[part::3], "OrderID string, OrderChannel string, change_no int, cancelled boolean")
+        table = merges.merge_changes(spark, lakehouse, ORDERS, batch)
+    assert sorted(map(tuple, table.collect())) == [("a", "delivered", 3), ("b", "placed", 1), ("d", "placed again", 3)]
+
+
 def test_insert_only_merge_is_idempotent(spark, lakehouse):
     folder = data_dir("sf0.01")
     first = jobs.orders_dedup_merge(spark, folder, lakehouse).count()
