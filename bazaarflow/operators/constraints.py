@@ -157,3 +157,29 @@ def load_summary(typed: dict[str, DataFrame], entities: dict[str, Entity]) -> Da
             )
         )
     return _union(frames)
+
+
+def quarantine_by_rule(quarantined: dict[str, DataFrame], entities: dict[str, Entity]) -> DataFrame:
+    """Every quarantined row once per rule it breaks, for the owners of its data.
+
+    ``quarantined`` holds the quarantine records of each typed table. ``raw_key``
+    is the row's value in the table's first column and ``raw_value`` that in the
+    column that breaks the rule, both as exported; ``raw_record`` is the whole raw
+    row as JSON. ``quarantined_rows`` counts the rows of the same table, rule and
+    column.
+    """
+    frames = []
+    for name, records in quarantined.items():
+        raw = F.from_json("record", "map<string,string>")
+        broken = records.select("table_name", "record", raw.alias("raw"), F.explode("violations").alias("broken"))
+        parts = F.split("broken", ":", 2)
+        frames.append(broken.select(
+            "table_name", parts[0].alias("rule"), parts[1].alias("column_name"),
+            F.col("raw")[entities[name].fields[0].name].alias("raw_key"),
+            F.col("raw")[parts[1]].alias("raw_value"), F.col("record").alias("raw_record"),
+        ))
+    rows = _union(frames)
+    group = ["table_name", "rule", "column_name"]
+    # One count per declared rule, few enough to send to every task.
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    return rows.join(F.broadcast(counts), group).select(*rows.columns, "quarantined_rows")

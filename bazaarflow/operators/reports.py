@@ -417,3 +417,82 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
             "days_since_previous"
         ),
     )
+
+
+def order_summary(orders: DataFrame, ilr: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
+    """One row per order with its items, revenue, payments, discounts and
+    whether it was returned.
+
+    Items and payments are summed per order before they meet, so neither
+    multiplies the other as in the sales fact.
+    """
+    sold = ilr.groupBy("OrderID").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("Quantity").cast("bigint").alias("units"),
+        F.sum("amount").cast("bigint").alias("revenue"),
+    )
+    paid = payments.where(F.col("OrderID").isNotNull()).groupBy("OrderID").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("GiftCardAmount").alias("gift_card_total"),
+        F.sum("CouponAmount").alias("coupon_total"),
+    )
+    returned = returns.select("OrderID").where(F.col("OrderID").isNotNull()).distinct().withColumn("returned", F.lit(True))
+    placed = distinct_orders(orders).select("OrderID", "CustomerID", "OrderDate", _channel(orders).alias("OrderChannel"))
+    joined = placed.join(sold, "OrderID", "left").join(paid, "OrderID", "left").join(returned, "OrderID", "left")
+    return joined.fillna({"items": 0, "payments": 0, "returned": False}).select(
+        *placed.columns, "items", "units", "revenue", "payments", "gift_card_total", "coupon_total", "returned"
+    )
+
+
+def return_reasons(returns: DataFrame, ilr: DataFrame) -> DataFrame:
+    """Returned orders and their revenue per reason, ignoring case.
+
+    An order counts once per reason, however often it is given; a missing
+    reason is a reason of its own.
+    """
+    given = returns.select(F.lower("Return_reason").alias("reason"), "OrderID").distinct()
+    revenue = ilr.groupBy("OrderID").agg(F.sum("amount").alias("revenue"))
+    return given.join(revenue, "OrderID", "left").groupBy("reason").agg(
+        F.count("OrderID").alias("returned_orders"), F.sum("revenue").cast("bigint").alias("revenue")
+    )
+
+
+def revenue_by_state_month(ilr: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Items and revenue per month and state of the customer's home address.
+
+    Of several home addresses the one with the smallest id counts, so that an
+    item counts once. Items are summed per customer and month before the join:
+    a customer with very many items brings one row a month.
+    """
+    homes = (
+        addresses.where((F.lower("AddressType") == "home") & F.col("CustomerID").isNotNull())
+        .groupBy("CustomerID")
+        .agg(F.min_by(F.struct("State"), "AddressID").alias("home"))
+    )
+    monthly = ilr.groupBy("CustomerID", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("amount").alias("revenue")
+    )
+    return monthly.join(homes, "CustomerID", "left").groupBy(F.col("home.State").alias("state"), "month").agg(
+        F.sum("items").alias("items"), F.sum("revenue").cast("bigint").alias("revenue")
+    )
+
+
+def open_orders_by_day(orders: DataFrame) -> DataFrame:
+    """Orders placed, delivered and still open at the end of each day with
+    either.
+
+    An order is open from the day it is placed until it is both placed and
+    delivered, so a delivery dated before its order never counts as negative.
+    """
+    dates = distinct_orders(orders).select(
+        F.to_date("OrderDate").alias("placed"), F.to_date("ActualDeliveryDate").alias("delivered")
+    )
+    closed = F.when(F.col("delivered").isNotNull(), F.greatest("placed", "delivered"))
+    events = dates.select(F.explode(F.array(
+        *[F.struct(day.alias("day"), F.lit(kind).alias("kind")) for kind, day in
+          (("placed", F.col("placed")), ("delivered", F.col("delivered")), ("closed", closed))]
+    )).alias("e")).select("e.*").where(F.col("day").isNotNull())
+    daily = events.groupBy("day").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in ("placed", "delivered", "closed")])
+    # One row per calendar day is left, which a single task can run through.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("day", "placed", "delivered", F.sum(F.col("placed") - F.col("closed")).over(so_far).alias("open"))

@@ -207,6 +207,18 @@ GROUP BY p.PaymentMethodID
 ORDER BY total_sales DESC NULLS LAST, payment_method ASC NULLS LAST"""
 
 
+def sales_by_payment_method_name_sql(fact: str, payments_dim: str, methods: str) -> str:
+    """The payment method report with each method's name, which joins the few
+    totals. Ids without a method have no name."""
+    return f"""
+SELECT t.payment_method, m.method_name, t.number_of_transactions, t.total_sales
+FROM ({sales_by_payment_method_sql(fact, payments_dim)}) t
+LEFT JOIN (
+  SELECT PaymentMethodID, MAX(MethodName) AS method_name FROM {methods} GROUP BY PaymentMethodID
+) m ON t.payment_method = m.PaymentMethodID
+ORDER BY total_sales DESC NULLS LAST, payment_method ASC NULLS LAST"""
+
+
 def sales_by_state_city_rollup(fact: DataFrame, addresses_dim: DataFrame) -> DataFrame:
     """Fact rows and sales by (state, city), per state, and overall.
 

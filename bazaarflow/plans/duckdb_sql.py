@@ -560,3 +560,67 @@ LOAD_SUMMARY = _WITH + "\nUNION ALL\n".join(
     for t in ("customers", "suppliers", "shipping_tier", "orders", "products", "payment_methods",
               "order_items", "payments", "returns", "addresses")
 )
+
+# --- order reports and quarantine -------------------------------------------
+
+ORDER_SUMMARY = _WITH + """
+SELECT o.OrderID, o.CustomerID, o.OrderDate, o.OrderChannel,
+       (SELECT COUNT(*) FROM ilr i WHERE i.OrderID = o.OrderID) AS items,
+       (SELECT CAST(SUM(i.Quantity) AS BIGINT) FROM ilr i WHERE i.OrderID = o.OrderID) AS units,
+       (SELECT CAST(SUM(i.amount) AS BIGINT) FROM ilr i WHERE i.OrderID = o.OrderID) AS revenue,
+       (SELECT COUNT(*) FROM a_payments p WHERE p.OrderID = o.OrderID) AS payments,
+       (SELECT SUM(p.GiftCardAmount) FROM a_payments p WHERE p.OrderID = o.OrderID) AS gift_card_total,
+       (SELECT SUM(p.CouponAmount) FROM a_payments p WHERE p.OrderID = o.OrderID) AS coupon_total,
+       EXISTS (SELECT 1 FROM a_returns r WHERE r.OrderID = o.OrderID) AS returned
+FROM orders_once o"""
+
+RETURN_REASONS = _WITH + """
+, reasons AS (SELECT DISTINCT lower(Return_reason) AS reason, OrderID FROM a_returns)
+SELECT r.reason, COUNT(DISTINCT r.OrderID) AS returned_orders, CAST(SUM(i.amount) AS BIGINT) AS revenue
+FROM reasons r LEFT JOIN ilr i ON r.OrderID = i.OrderID
+GROUP BY r.reason"""
+
+REVENUE_BY_STATE_MONTH = _WITH + """
+, homes AS (
+  SELECT CustomerID, State FROM a_addresses WHERE lower(AddressType) = 'home'
+  QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY AddressID) = 1)
+SELECT h.State AS state, CAST(date_trunc('month', i.order_date) AS DATE) AS month,
+       COUNT(*) AS items, CAST(SUM(i.amount) AS BIGINT) AS revenue
+FROM ilr i LEFT JOIN homes h ON i.CustomerID = h.CustomerID
+GROUP BY 1, 2"""
+
+OPEN_ORDERS_BY_DAY = _WITH + """
+, o AS (SELECT CAST(OrderDate AS DATE) AS placed, CAST(ActualDeliveryDate AS DATE) AS delivered FROM orders_once),
+days AS (SELECT placed AS day FROM o UNION SELECT delivered FROM o WHERE delivered IS NOT NULL)
+SELECT d.day, COUNT(*) FILTER (WHERE o.placed = d.day) AS placed,
+       COUNT(*) FILTER (WHERE o.delivered = d.day) AS delivered,
+       COUNT(*) FILTER (WHERE o.placed <= d.day AND (o.delivered IS NULL OR o.delivered > d.day)) AS open
+FROM days d CROSS JOIN o
+GROUP BY d.day"""
+
+SALES_BY_PAYMENT_METHOD_NAME = f"""
+SELECT s.payment_method, m.method_name, s.number_of_transactions, s.total_sales
+FROM ({SALES_BY_PAYMENT_METHOD}) s
+LEFT JOIN (SELECT PaymentMethodID, MAX(MethodName) AS method_name FROM ({SILVER_PAYMENT_METHODS}) GROUP BY 1) m
+  ON s.payment_method = m.PaymentMethodID
+ORDER BY s.total_sales DESC NULLS LAST, s.payment_method ASC NULLS LAST"""
+
+_RAW_NAMES = {"orders": "shop_orders", "order_items": "orders_items", "returns": "order_returns"}
+
+
+def _broken(table: str, rule: str, column: str, condition: str) -> str:
+    raw = _RAW_NAMES.get(table, table)
+    return (
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{column}' AS column_name, "
+        f"CAST(r.{_RAW_COLUMNS[raw][0]} AS VARCHAR) AS raw_key, CAST(r.{column} AS VARCHAR) AS raw_value, "
+        f"COUNT(*) OVER () AS quarantined_rows "
+        f"FROM t_{table} t JOIN (SELECT *, row_number() OVER () AS __pos FROM {raw}) r ON t.__pos = r.__pos "
+        f"WHERE {condition}"
+    )
+
+
+# All columns but the raw record, whose text form is each engine's own.
+QUARANTINE_BY_RULE = _WITH + "\nUNION ALL\n".join(
+    [_broken(t, "not_null", c, f"t.{c} IS NULL") for t, c in _NOT_NULL_RULES]
+    + [_broken(t, "max_length", c, f"length(rtrim(t.{c})) > {n}") for t, c, n in _LENGTH_RULES]
+)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, constraints, graph, merge, models, quality, reports, star
+from ..operators.conform import rejected_rows
 from ..sinks.lakehouse import Lakehouse, default_lakehouse
 from ..session import pin_utc
 from . import gold, landing_jobs, merges, silver
@@ -109,6 +110,17 @@ def sales_by_payment_method(spark: SparkSession, source_dir: str, lh: Lakehouse
     return gold.publish_sales_by_payment_method(spark, lh)
 
 
+def sales_by_payment_method_name(spark: SparkSession, source_dir: str, lh: Lakehouse | None = None) -> DataFrame:
+    """Build the fact and the payments dimension, load the payment methods,
+    then publish the method view with names."""
+    lh = _lakehouse(spark, lh)
+    typed = silver.accepted_from_exports(spark, source_dir, FACT_INPUTS)
+    gold.write_fact_sales(spark, lh, typed)
+    gold.write_payments_dimension(spark, lh, typed["payments"])
+    silver_payment_methods(spark, source_dir, lh)
+    return gold.publish_sales_by_payment_method_name(spark, lh)
+
+
 # --- profiling and validation --------------------------------------------
 
 
@@ -158,6 +170,13 @@ def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.load_summary(silver.typed_all(_raw(spark, source_dir)), BY_NAME)
 
 
+def quarantine_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row that a load quarantines, with the rule and the raw value to fix."""
+    raw = _raw(spark, source_dir)
+    rejected = {name: rejected_rows(raw[e.raw_name], e) for name, e in BY_NAME.items()}
+    return constraints.quarantine_by_rule(rejected, BY_NAME)
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return constraints.quality_report(silver.typed_all(raw), silver.accepted_all(raw), BY_NAME)
@@ -199,6 +218,21 @@ def customer_rfm_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_rfm_summary(orders, _items_detail(spark, source_dir))
 
 
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = silver.accepted_from_exports(spark, source_dir, ("orders", "payments", "returns"))
+    return reports.order_summary(t["orders"], _items_detail(spark, source_dir), t["payments"], t["returns"])
+
+
+def return_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    returns = silver.accepted_from_exports(spark, source_dir, ("returns",))["returns"]
+    return reports.return_reasons(returns, _items_detail(spark, source_dir))
+
+
+def revenue_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    addresses = silver.accepted_from_exports(spark, source_dir, ("addresses",))["addresses"]
+    return reports.revenue_by_state_month(_items_detail(spark, source_dir), addresses)
+
+
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_order_value_quantiles(_items_detail(spark, source_dir))
 
@@ -250,6 +284,11 @@ def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_order_gaps(orders)
 
 
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = silver.accepted_from_exports(spark, source_dir, ("orders",))["orders"]
+    return reports.open_orders_by_day(orders)
+
+
 def _latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = silver.accepted_from_exports(spark, source_dir, ("customers",), with_order=True)["customers"]
     return merge.latest_per_key(customers, "CustomerID")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -56,13 +57,18 @@ CHECKED = [
     "orders_dedup_merge",
     "customer_change_history",
     "frequent_product_pairs",
+    "order_summary",
+    "return_reasons",
+    "revenue_by_state_month",
+    "open_orders_by_day",
+    "sales_by_payment_method_name",
 ]
 
 WRITES_TABLES = {
     "silver_customers", "silver_suppliers", "silver_shipping_tier", "silver_orders", "silver_products",
     "silver_payment_methods", "silver_order_items", "silver_payments", "silver_returns", "silver_addresses",
     "total_sales_by_city", "sales_by_payment_method", "sales_by_state_city_rollup", "customers_latest_upsert",
-    "products_latest_upsert", "orders_dedup_merge", "customer_change_history",
+    "products_latest_upsert", "orders_dedup_merge", "customer_change_history", "sales_by_payment_method_name",
 }
 
 
@@ -85,6 +91,15 @@ def test_job_matches_duckdb(spark, lakehouse, source, name):
     assert_same_rows(got, want, name)
 
 
+def test_quarantine_shows_the_exported_values(spark, source):
+    folder, con = source
+    df = jobs.quarantine_by_rule(spark, folder)
+    got = df.drop("raw_record").collect()
+    assert_same_rows(got, con.sql(duckdb_sql.QUARANTINE_BY_RULE).fetchall())
+    record = df.where("rule = 'not_null' and table_name = 'orders'").first()
+    assert record is None or json.loads(record.raw_record)["OrderID"] == record.raw_key
+
+
 def test_column_profile_agrees_with_separate_reports(spark):
     from bazaarflow.operators import quality
     from bazaarflow.plans import silver
