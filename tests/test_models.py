@@ -46,6 +46,28 @@ def test_return_model_tells_returned_orders_apart(spark):
     assert len(scored) == 120 and min(back) > max(stayed)
 
 
+def counted(df, column, seen):
+    """``df`` whose rows add to ``seen`` each time that ``column`` is computed."""
+    return df.withColumn(column, F.udf(lambda value: (seen.add(1), value)[1], df.schema[column].dataType)(column))
+
+
+def test_models_compute_their_features_once(spark):
+    orders = spark.createDataFrame(
+        [(f"O{k}", f"C{k % 9}", dt.datetime(2023 + k % 2, 1 + k % 12, 1), dt.datetime(2025, 1, 1 + k % 9), "T1", "S1", "web") for k in range(60)],
+        "OrderID string, CustomerID string, OrderDate timestamp, ActualDeliveryDate timestamp, ShippingTierID string, SupplierID string, OrderChannel string",
+    )
+    detail = spark.createDataFrame([("O1", 1, 10, "books")], "OrderID string, Quantity int, amount bigint, category string")
+    people = spark.createDataFrame([("C1", dt.date(1990, 1, 1), None)], "CustomerID string, DateOfBirth date, RegistrationDate date")
+    tiers = spark.createDataFrame([("T1", 3)], "ShippingTierID string, Max_Delivery_Days int")
+    suppliers = spark.createDataFrame([("S1", "Pune")], "SupplierID string, City string")
+    addresses = spark.createDataFrame([("A1", "C1", "Pune")], "AddressID string, CustomerID string, City string")
+    rfm = spark.createDataFrame([(f"C{k}", k, k % 7, 10 * k) for k in range(60)], "CustomerID string, recency_days int, orders bigint, revenue bigint")
+    seen = [spark.sparkContext.accumulator(0) for _ in range(3)]
+    returned = orders.where("OrderID LIKE '%1'").select("OrderID")
+    models.return_risk_model(counted(orders, "OrderChannel", seen[0]), detail, returned, people).collect()
+    assert [s.value for s in seen] == [60, 0, 0]
+
+
 def test_segments_cover_every_rfm_customer(spark):
     folder = data_dir(FOLDER)
     seg = jobs.customer_segments(spark, folder)
