@@ -65,8 +65,9 @@ def test_models_compute_their_features_once(spark):
     seen = [spark.sparkContext.accumulator(0) for _ in range(3)]
     returned = orders.where("OrderID LIKE '%1'").select("OrderID")
     models.return_risk_model(counted(orders, "OrderChannel", seen[0]), detail, returned, people).collect()
+    models.delivery_delay_model(counted(orders, "OrderChannel", seen[1]), suppliers, tiers, addresses).collect()
     models.customer_segments(counted(rfm, "orders", seen[2])).collect()
-    assert [s.value for s in seen] == [60, 0, 60]
+    assert [s.value for s in seen] == [60, 60, 60]
 
 
 def test_segments_cover_every_rfm_customer(spark):
