@@ -134,3 +134,35 @@ def test_stopped_load_is_taken_up(spark, lakehouse, monkeypatch, appended):
     monkeypatch.setattr(bronze, "load_files", load_files)
     assert row_counts(spark, lakehouse, folder) == {"tiers": 1}
     assert row_counts(spark, lakehouse, folder) == {"tiers": 1}
+
+
+def test_long_files_are_read_by_many_tasks_with_the_same_rows(spark, lakehouse, monkeypatch):
+    folder = tempfile.mkdtemp()
+    # Made-up records for the test: line breaks, commas and quotes in fields, stray quotes, missing and extra fields.
+    odd = ['1,"two\nlines, ""x""",c', '2,5" pipe,c', '3,"a"",b",', "", '4,"\n\n",c', "5,b", '6,b,c,"d"', '7,"a"b,"c\n,\n"', "8, é ,c"]
+    text = 'ID,"Long\nName",c\n' + "".join(f"{line}\n" for _ in range(40) for line in odd)
+    path = write(folder, "items.csv", text)
+    header = landing.header_of(spark, path)
+    columns = ["ID", "Long_Name", "c"]
+
+    def read():
+        rows = landing.read_landing_batch(spark, [path], header)
+        checked = landing.read_csv_checked(spark, path, header)
+        ordered = rows.orderBy("_row_order").select(*columns, landing.SOURCE_FILE).collect()
+        return rows.rdd.getNumPartitions(), ordered, sorted(map(str, checked.collect()))
+
+    one, rows, checked = read()
+    monkeypatch.setattr(landing, "LONG_FILE", 100)
+    monkeypatch.setattr(landing, "read_csv_multiline", None)
+    sizes = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        many, long_rows, long_checked = read()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert one == 1 and many > 10 and len(rows) == 320
+    assert long_rows == rows
+    assert long_checked == checked
