@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from bazaarflow.operators import quality
 from bazaarflow.plans import bronze, landing_jobs
 from bazaarflow.sources import landing
 
@@ -83,6 +84,20 @@ def test_stage_round_trip_keeps_odd_values(spark, lakehouse):
     assert (r.rows_written, r.rows_read_back, r.rows_changed) == (3, 3, 0)
 
 
+def test_copies_are_compared_without_shuffling_rows(spark):
+    rows = [(i, f"text {i}") for i in range(50)] + [(1, None), (1, None), (None, "1")]
+    table = spark.createDataFrame(rows, "id int, note string")
+    copied = [(None if i is None else str(i), t or "") for i, t in reversed(rows)]
+    same = spark.createDataFrame(copied, "id string, note string")
+    assert quality.compare_copy(table, same) == (53, 53, 0)
+    # One of two equal rows is missing, and one row has its values in each other's columns.
+    copied.remove(("1", ""))
+    copied[copied.index(("7", "text 7"))] = ("text 7", "7")
+    assert quality.compare_copy(table, spark.createDataFrame(copied, same.schema)) == (53, 52, 2)
+    plan = quality._part_digests(table, same)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(id" not in plan
+
+
 def test_typed_schema_lists_inferred_types(spark):
     folder = tempfile.mkdtemp()
     write(folder, "orders.csv", "OrderID,Qty,OrderDate\nO1,2,05-03-2023 04.30\nO2,3,06-03-2023 10.00\n")
