@@ -3,8 +3,8 @@
 Most reports start from :func:`item_level_revenue`, which counts every order
 item once (the sales fact multiplies items by payments and addresses).
 Aggregations are written so partial aggregation happens before every
-shuffle, which keeps hot keys (a bestseller, a guest account, a repeated
-export row) from piling onto one task.
+shuffle, which keeps hot keys (a bestseller, a guest account) from piling
+onto one task.
 """
 
 from __future__ import annotations
@@ -32,9 +32,16 @@ ITEM_REVENUE_COLUMNS = (
 )
 
 
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """One row of each value of ``key``. Rows are dealt out by the key first:
+    de-duplicating a whole block of a well compressed file would sort tens of
+    millions of rows in one task."""
+    return df.repartition(key).dropDuplicates([key])
+
+
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per OrderID (repeated export rows are identical copies)."""
-    return orders.dropDuplicates(["OrderID"])
+    return one_row_per(orders, "OrderID")
 
 
 def _channel(orders: DataFrame):
@@ -49,7 +56,7 @@ def item_revenue_detail(
     ``products`` must carry the row-order lineage: when a product id has
     several rows, the last one decides price, category and name.
     """
-    it = items.select("OrderItemID", "OrderID", "ProductID", "Quantity").dropDuplicates(["OrderItemID"])
+    it = one_row_per(items.select("OrderItemID", "OrderID", "ProductID", "Quantity"), "OrderItemID")
     od = distinct_orders(orders).select(
         "OrderID",
         "CustomerID",
@@ -119,10 +126,14 @@ def top_products_by_category(detail: DataFrame, k: int = 10) -> DataFrame:
     ``rank <= k`` filter lets Spark apply a per-task group limit before the
     shuffle, so each category moves at most ``k`` rows per task.
     """
-    per_product = detail.groupBy("category", "ProductID").agg(
+    # Summed by name first: choosing a name among the items would sort them all.
+    per_name = detail.groupBy("category", "ProductID", "product_name").agg(
+        F.sum("Quantity").alias("units"), F.sum("amount").alias("revenue")
+    )
+    per_product = per_name.groupBy("category", "ProductID").agg(
         F.first("product_name", ignorenulls=True).alias("product_name"),
-        F.sum("Quantity").cast("bigint").alias("units"),
-        F.sum("amount").cast("bigint").alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
     )
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(), F.col("ProductID").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

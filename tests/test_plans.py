@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bazaarflow.operators import reports
 from bazaarflow.plans import jobs
 
 from .conftest import data_dir
@@ -36,3 +37,11 @@ def test_city_view_aggregates_before_the_join(spark, lakehouse):
     df = jobs.total_sales_by_city(spark, data_dir("sf0.01"), lakehouse)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("Aggregate") >= 2
+
+
+def test_repeated_orders_are_dealt_out_before_they_are_sorted(spark):
+    rows = [("a", "x"), ("a", "x"), ("b", None), (None, "y")]
+    one = reports.distinct_orders(spark.createDataFrame(rows, "OrderID string, CustomerID string"))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert one.count() == 3
