@@ -31,15 +31,15 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import smallest_reachable
 from ..sinks.handover import Handover
 from .words import WordHashes, per_text, shingle_set, spread_bits, utf8
 
-# Shared parts are broadcast up to this many (8 bytes each), else joined by shuffle.
-BROADCAST_PARTS = 1_000_000
+# Texts are picked by a broadcast list of up to this many ids (8 bytes each), else by shuffle.
+BROADCAST_IDS = 1_000_000
 
 # Texts of one shell that meet those of another in one task.
 TILE_TEXTS = 400
@@ -227,21 +227,21 @@ def _tile_links(percent: int) -> Callable[[pa.Table], pa.Table]:
 # ---- the join
 
 
+def _listed(ids: DataFrame, work: Handover) -> DataFrame:
+    """``ids`` to pick texts by: broadcast if there are few, so that the texts stay where they lie."""
+    ids = work.save(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _regions(sketch: DataFrame, work: Handover) -> DataFrame:
     """``(pivot, node)``: the texts that share a block with each pivot."""
     parts = sketch.select("node", F.explode("parts").alias("part"))
-    # Most parts belong to one text. A short hash is enough to rule them out, so
-    # only the rest are shuffled with their texts.
-    short = F.hash("part")
-    repeated = work.save(parts.groupBy(short.alias("short")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short"))
-    few = repeated.count() <= BROADCAST_PARTS
-    likely = parts.withColumn("short", short).join(F.broadcast(repeated) if few else repeated, "short", "left_semi")
-    shared = work.save(
-        likely.groupBy("part").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low < high").select("part")
+    # Most parts belong to one text. All are shuffled once, by part, to leave these out.
+    holders = Window.partitionBy("part")
+    blocks = work.save(
+        parts.select("part", "node", F.min("node").over(holders).alias("low"), F.max("node").over(holders).alias("high"))
+        .where("low < high").select("part", "node").distinct()
     )
-    small = shared.count() <= BROADCAST_PARTS
-    blocks = work.save(parts.join(F.broadcast(shared) if small else shared, "part", "left_semi").distinct())
     degrees = blocks.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
     ranked = blocks.join(degrees, "node")
     pivots = ranked.groupBy("part").agg(F.max_by("node", F.struct("degree", "node")).alias("pivot"))
@@ -309,7 +309,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     wanted = regions.select("node").union(regions.select("pivot")).distinct()
     chosen = sketch.where("doc_id is not null").join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     shingled = per_text(_sets(words), "shingles array<bigint>")
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text").join(_listed(chosen, work), "doc_id")
     sets = work.save(texts.select("node", shingled(utf8("text"))["shingles"].alias("shingles")))
 
     labels = smallest_reachable(spark, _links(regions, sets, percent, work))
@@ -326,4 +326,5 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """The document with the smallest ``doc_id`` of each group of near copies,
     and every text without shingles, with the columns of ``docs``."""
     others = near_groups(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
+    others = _listed(others, Handover(docs.sparkSession, "near-copies"))
     return docs.join(others, "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])

@@ -13,7 +13,7 @@ blocks before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sinks.handover import Handover
@@ -63,19 +63,16 @@ def _budget_cut(sent: DataFrame, budget: float, work: Handover) -> float | None:
     return total.where(F.col("upto") + F.col("start") <= budget).agg(F.max("finish")).first()[0]
 
 
-def mix_sources(
-    docs: DataFrame, weights: list[float], budget_share: float = 1.5, repeats: int = 2, seed: int = 17
-) -> DataFrame:
-    """A row per document: ``doc_id``, ``size`` (words), ``source_size``,
-    ``target`` (both of its source) and ``taken`` (words the mix takes,
-    repeats counted).
+def _place(seed: int) -> Column:
+    """Where a document stands in the shuffled queue of its source."""
+    return F.xxhash64("doc_id", F.lit(seed))
 
-    Null and empty texts have size 0, so nothing is taken of them. A null
-    source is a source of its own. Reruns give the same mix, as the queues are
-    shuffled by a hash of ``doc_id``. Other columns are ignored; an empty
-    table gives an empty one.
-    """
-    work = Handover(docs.sparkSession, "source-mix")
+
+def _mixed(
+    docs: DataFrame, weights: list[float], budget_share: float, repeats: int, seed: int, work: Handover
+) -> tuple[DataFrame, int]:
+    """The columns of :func:`mix_sources` with ``source``, ``block`` and ``place``
+    of each document, and the number of blocks."""
     sized = work.save(docs.select("doc_id", "source", word_count("text").alias("size")))
     sources = work.save(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget_share, repeats
@@ -83,7 +80,7 @@ def mix_sources(
     blocks = max(1, -(-sized.count() // BLOCK_ROWS))
     budget = sources.agg(F.sum("target")).first()[0] or 0.0
 
-    shuffled = sized.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).withColumn(
+    shuffled = sized.withColumn("place", _place(seed)).withColumn(
         "block", F.pmod("place", F.lit(blocks))
     )
     blocks_of = shuffled.groupBy("source", "block").agg(F.sum("size").alias("words")).alias("b").join(
@@ -106,13 +103,44 @@ def mix_sources(
         )
         for k in range(repeats)
     ]
-    timed = work.save(queued.select("doc_id", "size", "source_size", "target", F.array(*turns).alias("finish")))
+    timed = work.save(queued.select(
+        "doc_id", "d.source", "d.block", "place", "size", "source_size", "target", F.array(*turns).alias("finish")
+    ))
     cut = _budget_cut(timed.select(F.explode("finish").alias("finish"), "size"), budget, work)
     times = F.size(F.filter("finish", lambda t: t <= F.lit(cut if cut is not None else -1.0)))
-    return timed.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"))
+    return timed.withColumn("taken", F.col("size") * times).drop("finish"), blocks
+
+
+def mix_sources(
+    docs: DataFrame, weights: list[float], budget_share: float = 1.5, repeats: int = 2, seed: int = 17
+) -> DataFrame:
+    """A row per document: ``doc_id``, ``size`` (words), ``source_size``,
+    ``target`` (both of its source) and ``taken`` (words the mix takes,
+    repeats counted).
+
+    Null and empty texts have size 0, so nothing is taken of them. A null
+    source is a source of its own. Reruns give the same mix, as the queues are
+    shuffled by a hash of ``doc_id``. Other columns are ignored; an empty
+    table gives an empty one.
+    """
+    mixed, _ = _mixed(docs, weights, budget_share, repeats, seed, Handover(docs.sparkSession, "source-mix"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def keep_mixed(docs: DataFrame, weights: list[float], budget_share: float) -> DataFrame:
-    """The documents a mix without repeats takes, with the columns of ``docs``."""
-    taken = mix_sources(docs, weights, budget_share, repeats=1).where("taken > 0").select("doc_id").distinct()
-    return docs.join(taken, "doc_id", "left_semi").select(*[docs[f"`{c}`"] for c in docs.columns])
+def keep_mixed(docs: DataFrame, weights: list[float], budget_share: float, seed: int = 17) -> DataFrame:
+    """The documents a mix without repeats takes, with the columns of ``docs``.
+
+    Of each queue the mix takes all up to some place, so one row per source
+    tells which documents stay, and no text is shuffled."""
+    work = Handover(docs.sparkSession, "kept-mix")
+    mixed, blocks = _mixed(docs, weights, budget_share, 1, seed, work)
+    last = work.save(
+        mixed.where("taken > 0 and doc_id is not null").groupBy(F.col("source").alias("__source"))
+        .agg(F.max(F.struct("block", "place")).alias("__last"))
+    )
+    at = F.struct(F.pmod(_place(seed), F.lit(blocks)).alias("block"), _place(seed).alias("place"))
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return (
+        docs.where(F.col("doc_id").isNotNull() & has_words)
+        .join(last, (F.col("source").eqNullSafe(F.col("__source"))) & (at <= F.col("__last")), "left_semi")
+    )

@@ -167,6 +167,21 @@ def test_mix_comes_near_its_targets(spark):
     assert keep_mixed(docs, [3, 1, 2], 0.5).columns == docs.columns
 
 
+def test_texts_are_picked_where_they_lie(spark):
+    rows = [(i, None if i % 7 == 0 else f"w{i} " * (i % 5), ["a", "b", None][i % 3]) for i in range(6000)] + [(None, "word", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")  # as if the lists of ids were long
+    try:
+        mixed, unlike = keep_mixed(docs, [3, 1, 2], 0.5), drop_near_copies(docs)
+        for kept in (mixed, unlike):
+            assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        taken = {r.doc_id for r in mix_sources(docs, [3, 1, 2], 0.5, repeats=1).where("taken > 0").collect()} - {None}
+        assert 0 < len(taken) < 4000 and sorted(r.doc_id for r in mixed.collect()) == sorted(taken)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_quality_rules_count_and_guarantee(spark, labels):
     assert at_most_by_chance(1, 3, 0.5) == pytest.approx(0.5)
     draw = random.Random(7)
