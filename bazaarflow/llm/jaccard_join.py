@@ -14,7 +14,11 @@ prune nothing. The join therefore goes in steps, each of which is exact:
 3. Regions: each block elects as pivot the text that is in most blocks. A
    pivot and all texts that share a block with it form its region. Texts within
    reach of the pivot are linked to it, which settles all pairs among them.
-4. Windows: the rest of a region is cut into shells by distance to the pivot.
+4. Bins: a short sentence in common is enough for one equal part, so most texts
+   of a region have no near copy. Each set is reduced to one bit per bin of its
+   shingles; two sets have at least as many differences as their bits. Only texts
+   that could be linked by this measure go on, so few sets are shuffled.
+5. Windows: the rest of a region is cut into shells by distance to the pivot.
    Only texts in the same or the next shell are compared, tile by tile; within
    a tile, further pivots cut windows recursively until few texts are left.
 
@@ -44,6 +48,9 @@ BROADCAST_IDS = 1_000_000
 # Texts of one shell that meet those of another in one task.
 TILE_TEXTS = 400
 
+# The same for texts that are compared by their bins alone.
+TILE_BINS = 2_000
+
 # Texts compared pair by pair without looking for another pivot.
 LEAF_TEXTS = 64
 
@@ -100,21 +107,43 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def _sketch(words: int, percent: int) -> Callable[[], Callable[[bytes], tuple]]:
+def odd_bins(shingles: np.ndarray) -> np.ndarray:
+    """Which bins hold an odd number of the set's shingles, as bits of 64-bit
+    words. There are about as many bins as shingles, always a power of two."""
+    bins = max(64, 1 << (len(shingles) - 1).bit_length())
+    at = (spread_bits(shingles) >> np.uint64(32)) & np.uint64(bins - 1)
+    odd = np.bincount(at.astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _keys(words: int, percent: int) -> Callable[[], Callable[[bytes], tuple]]:
     def start() -> Callable[[bytes], tuple]:
         hashes_of, seen = WordHashes(), set()
 
-        def one(text: bytes) -> tuple[int, int | None, np.ndarray]:
+        def one(text: bytes) -> tuple[int | None, np.ndarray]:
             shingles = shingle_set(hashes_of.of(text.lower().split()), words)
             if not len(shingles):
-                return 0, None, _NONE
+                return None, _NONE
             node = _node(shingles)
             if node in seen:  # a copy's keys are known already
-                return len(shingles), node, _NONE
+                return node, _NONE
             if len(seen) >= 1_000_000:
                 seen.clear()
             seen.add(node)
-            return len(shingles), node, part_keys(shingles, percent)
+            return node, part_keys(shingles, percent)
+
+        return one
+
+    return start
+
+
+def _sketch(words: int) -> Callable[[], Callable[[bytes], tuple]]:
+    def start() -> Callable[[bytes], tuple]:
+        hashes_of = WordHashes()
+
+        def one(text: bytes) -> tuple[int, int | None, np.ndarray]:
+            shingles = shingle_set(hashes_of.of(text.lower().split()), words)
+            return (len(shingles), _node(shingles), odd_bins(shingles)) if len(shingles) else (0, None, _NONE)
 
         return one
 
@@ -150,6 +179,39 @@ def _linked(a: str, b: str, percent: int) -> Column:
 # ---- comparing the texts of one tile
 
 
+def may_link(sizes: np.ndarray, bins: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set could be linked to another one, judged by ``odd_bins`` (unsigned).
+
+    Linked sets differ in at most (100 - percent) / (100 + percent) of the sum
+    of their sizes. The longer bits are folded to the length of the shorter ones.
+    """
+    lengths = np.array([len(b) for b in bins])
+    found = np.zeros(len(bins), bool)
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths >= length)
+        at = at[100 * sizes[lengths == length].max() >= percent * sizes[at]]
+        folded = np.stack([np.bitwise_xor.reduce(bins[k].reshape(-1, length), axis=0) for k in at])
+        own = np.flatnonzero(lengths[at] == length)
+        step = max(1, 4_000_000 // folded.size)
+        for first in range(0, len(own), step):
+            rows = own[first : first + step]
+            differ = np.bitwise_count(folded[rows, None] ^ folded[None]).sum(axis=2, dtype=np.int64)
+            both = sizes[at[rows], None] + sizes[at][None]
+            close = (100 + percent) * differ <= (100 - percent) * both
+            close[np.arange(len(rows)), rows] = False
+            found[at[rows]] |= close.any(axis=1)
+            found[at] |= close.any(axis=0)
+    return found
+
+
+def _tile_candidates(percent: int) -> Callable[[pa.Table], pa.Table]:
+    def run(tile: pa.Table) -> pa.Table:
+        bins = [np.asarray(b, np.int64).view(np.uint64) for b in tile["bins"].to_numpy()]
+        return tile.select(["pivot", "node"]).filter(pa.array(may_link(tile["n_shingles"].to_numpy(), bins, percent)))
+
+    return run
+
+
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """Shingles that each two sets share, by products of 0/1 matrices that are
     built for some shingles at a time."""
@@ -233,9 +295,9 @@ def _listed(ids: DataFrame, work: Handover) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _regions(sketch: DataFrame, work: Handover) -> DataFrame:
+def _regions(keys: DataFrame, work: Handover) -> DataFrame:
     """``(pivot, node)``: the texts that share a block with each pivot."""
-    parts = sketch.select("node", F.explode("parts").alias("part"))
+    parts = keys.select("node", F.explode("parts").alias("part"))
     # Most parts belong to one text. All are shuffled once, by part, to leave these out.
     holders = Window.partitionBy("part")
     blocks = work.save(
@@ -248,6 +310,22 @@ def _regions(sketch: DataFrame, work: Handover) -> DataFrame:
     return blocks.join(pivots, "part").where("node != pivot").select("pivot", "node").distinct()
 
 
+def _candidates(regions: DataFrame, sketch: DataFrame, percent: int, work: Handover) -> DataFrame:
+    """Those of ``regions`` whose text could be linked to another one of the region."""
+    members = work.save(regions.union(regions.select("pivot", "pivot")).distinct())
+    tiles = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / F.lit(TILE_BINS)).alias("tiles"))
+    own = F.pmod(F.xxhash64("node"), F.col("tiles"))
+    # Each text goes to the tiles that pair its own part of the region with each part.
+    goals = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.struct(
+        F.least("own", other).alias("a"), F.greatest("own", other).alias("b")))
+    placed = members.join(tiles, "pivot").withColumn("own", own).select("pivot", "node", F.explode(goals).alias("tile"))
+    bins = sketch.select("node", "n_shingles", "bins").join(members.select("node").distinct(), "node", "left_semi")
+    found = placed.join(bins.dropDuplicates(["node"]), "node").groupBy("pivot", "tile").applyInArrow(
+        _tile_candidates(percent), "pivot bigint, node bigint"
+    )
+    return found.where("node != pivot").distinct()
+
+
 def _links(regions: DataFrame, sets: DataFrame, percent: int, work: Handover) -> DataFrame:
     """``(src, dst)``: links enough to connect all that are linked."""
     reach = 1 - percent / 100
@@ -299,13 +377,13 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     each other. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    work, first_pass = Handover(spark, "jaccard-join"), Handover(spark, "jaccard-sketch")
-    sketched = per_text(_sketch(words, percent), "n_shingles bigint, node bigint, parts array<bigint>")
-    sketch = first_pass.save(docs.select("doc_id", sketched(utf8("text")).alias("s")).select("doc_id", "s.*"))
-
-    regions = work.save(_regions(sketch, work))
-    sketch = first_pass.save(sketch.drop("parts"))  # the keys take as much room as the texts
-    first_pass.drop_all_but_last()
+    work = Handover(spark, "jaccard-join")
+    # The keys take as much room as the texts, so they are shuffled at once and not stored.
+    keyed = per_text(_keys(words, percent), "node bigint, parts array<bigint>")
+    regions = work.save(_regions(docs.where("doc_id is not null").select(keyed(utf8("text")).alias("k")).select("k.*"), work))
+    sketched = per_text(_sketch(words), "n_shingles bigint, node bigint, bins array<bigint>")
+    sketch = work.save(docs.select("doc_id", sketched(utf8("text")).alias("s")).select("doc_id", "s.*"))
+    regions = work.save(_candidates(regions, sketch, percent, work))
     wanted = regions.select("node").union(regions.select("pivot")).distinct()
     chosen = sketch.where("doc_id is not null").join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     shingled = per_text(_sets(words), "shingles array<bigint>")

@@ -14,7 +14,7 @@ import pytest
 from bazaarflow.llm.byte_bpe import BpeTransducer, encode_documents, token_digests
 from bazaarflow.llm.exact_dedup import drop_copies, exact_groups
 from bazaarflow.llm.jaccard_join import (
-    _links, close_pairs, drop_near_copies, near_groups, part_keys, spanning_pairs,
+    _candidates, _links, close_pairs, drop_near_copies, may_link, near_groups, odd_bins, part_keys, spanning_pairs,
 )
 from bazaarflow.llm.main_text import extract_pages, main_text
 from bazaarflow.llm.quality_model import score_quality
@@ -91,6 +91,31 @@ def test_linked_sets_of_any_sizes_share_a_key(percent):
         assert np.intersect1d(part_keys(np.sort(larger), percent), part_keys(np.sort(smaller), percent)).size
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80, 90])
+def test_bins_rule_out_unlike_sets_and_no_linked_ones(percent):
+    draw = np.random.default_rng(percent)
+    for size in (1, 2, 30, 64, 65, 120, 300, 2000):
+        larger = draw.integers(0, 1 << 63, size).astype(np.uint64)
+        smaller = larger[: -(-percent * size // 100)]
+        other = np.append(draw.integers(0, 1 << 63, size).astype(np.uint64), larger[:1])
+        sets = [larger, smaller, other]
+        found = may_link(np.array([len(s) for s in sets]), [odd_bins(s).view(np.uint64) for s in sets], percent)
+        assert found[:2].all()
+        assert percent < 80 or size < 30 or not found[2]
+
+
+def test_texts_with_one_sentence_in_common_are_no_candidates(spark):
+    draw = np.random.default_rng(7)
+    sets = [np.append(draw.integers(0, 1 << 63, 200), 5).astype(np.uint64) for _ in range(20)]
+    sets.append(sets[3][1:])
+    sketch = spark.createDataFrame(
+        [(k, len(s), odd_bins(s).tolist()) for k, s in enumerate(sets)], "node bigint, n_shingles bigint, bins array<bigint>"
+    )
+    regions = spark.createDataFrame([(0, k) for k in range(1, 21)], "pivot bigint, node bigint")
+    found = _candidates(regions, sketch, 80, Handover(spark, "test-candidates")).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 3), (0, 20)]
+
+
 @pytest.mark.parametrize("percent,size", [(90, 10), (80, 5)])
 def test_chain_at_the_threshold_holds_around_any_pivot(spark, percent, size):
     whole = list(range(size))
