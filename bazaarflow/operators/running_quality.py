@@ -63,6 +63,11 @@ def rows_per_key(accepted: dict[str, DataFrame], rules: list[KeyRule]) -> DataFr
     return reduce(DataFrame.unionAll, frames).groupBy("parent", "value", "rule").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def rule_places(rules: list[KeyRule]) -> dict[str, int]:
+    """Each rule's number among those with the same parent, from 0."""
+    return {r.name: [o.name for o in rules if o.parent == r.parent].index(r.name) for r in rules}
+
+
 def integrity_change(old: DataFrame, new: DataFrame, rules: list[KeyRule]) -> DataFrame:
     """``(rule, table_name, column_name, change, resolved)`` for every rule: how
     the number of violations changes by adding the counts ``new`` to ``old``
@@ -75,10 +80,12 @@ def integrity_change(old: DataFrame, new: DataFrame, rules: list[KeyRule]) -> Da
     both = old.join(touched, ["parent", "value"], "left_semi").select(
         "parent", "value", "rule", F.col("rows").alias("before"), F.lit(0).cast("long").alias("added")
     ).unionByName(new.select("parent", "value", "rule", F.lit(0).cast("long").alias("before"), F.col("rows").alias("added")))
-    place = {r.name: i for i, r in enumerate(rules)}
+    # A value is under few rules, those of its parent, so these share the places of a row.
+    place = rule_places(rules)
+    at_place = [[r.name for r in rules if place[r.name] == i] for i in range(max(place.values()) + 1)]
     per_value = both.groupBy("parent", "value").agg(*[
-        F.sum(F.when(F.col("rule") == name, F.col(kind)).otherwise(0)).alias(f"{kind}{i}")
-        for name, i in place.items() for kind in ("before", "added")
+        F.sum(F.when(F.col("rule").isin(names), F.col(kind)).otherwise(0)).alias(f"{kind}{i}")
+        for i, names in enumerate(at_place) for kind in ("before", "added")
     ])
 
     def total(rows: Column) -> Column:
@@ -86,7 +93,7 @@ def integrity_change(old: DataFrame, new: DataFrame, rules: list[KeyRule]) -> Da
 
     sums, lines = [], []
     for i, r in enumerate(rules):
-        before, added = F.col(f"before{i}"), F.col(f"added{i}")
+        before, added = (F.when(F.col("parent") == r.parent, F.col(f"{kind}{place[r.name]}")) for kind in ("before", "added"))
         if r.rule == "primary_key":
             broken, resolved = total(((before <= 1) & (before + added > 1)).cast("int")), total(F.lit(0))
         else:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarflow.operators import constraints, quality
-from bazaarflow.operators.running_quality import export_profile, profile_history
+from bazaarflow.operators.running_quality import export_profile, key_rules, profile_history, rule_places
 from bazaarflow.plans import delivery_quality, silver
 from bazaarflow.plans.retail import BY_NAME
 
@@ -39,6 +39,13 @@ def broken_rules(tables):
     return found | {("foreign_key", r.child_table, r.child_column): r.violations for r in references}
 
 
+def test_only_rules_of_one_parent_need_places_of_their_own():
+    rules = key_rules(BY_NAME)
+    places = rule_places(rules)
+    assert len({(r.parent, places[r.name]) for r in rules}) == len(rules)
+    assert max(places.values()) < max(sum(o.parent == r.parent for o in rules) for r in rules) < len(rules)
+
+
 def test_integrity_equals_a_recount(spark, lakehouse, raw):
     accepted = silver.accepted_all(raw)
     so_far, wanted = None, []
